@@ -1,0 +1,22 @@
+"""Broadcast only what has a proven size bound."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+
+
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True if ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` of them."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when its row count is checked to be small.
+
+    Beyond the bound the DataFrame is returned unchanged and Spark plans a
+    shuffle join (sort-merge, with adaptive skew handling) instead.
+    """
+    return F.broadcast(df) if has_at_most(df, max_rows) else df
