@@ -18,3 +18,23 @@ clean AS (
     WHERE amount IS NOT NULL AND currency IS NOT NULL AND trim(currency) <> ''
       AND NOT (from_account_number IS NULL AND to_account_number IS NULL)
 )"""
+
+
+def rounded_ratio_sql(num: str, den: str, places: int = 2) -> str:
+    """DuckDB expression: num / den rounded half away from zero, computed exactly.
+
+    DuckDB divides decimals in floating point; scaling to integers first keeps
+    the reference exact. ``num`` must have at most 6 decimal places.
+    """
+    units = f"CAST(round(({num}) * 1000000) AS HUGEINT)"
+    d = f"(CAST({den} AS HUGEINT) * 1000000)"
+    scale = 10**places
+    return (
+        f"CASE WHEN ({den}) > 0 THEN sign({units}) * ((abs({units}) * {2 * scale} + {d}) // (2 * {d}))"
+        f" / {scale}.0 END"
+    )
+
+
+def rounded_mean_sql(col: str, places: int = 2) -> str:
+    """DuckDB expression: exact mean of ``col`` rounded half away from zero."""
+    return rounded_ratio_sql(f"sum({col})", f"count({col})", places)

@@ -20,6 +20,7 @@ class TableStore:
 
     def __init__(self, spark: SparkSession, namespace: str = "ledgerframe", root: str | None = None):
         self.spark = spark
+        self._staged: dict[str, tuple[str, Sequence[str]]] = {}
         self.namespace = namespace
         self.root = (root or work_root(spark) + "/tables").rstrip("/") + f"/{namespace}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
@@ -42,14 +43,22 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
+        rest = [f for f in df.schema.fields if f.name not in partition_by]
+        parts = [df.schema[c] for c in partition_by]
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rest + parts)
+        self._staged[path] = (columns, tuple(partition_by))
         return path
 
-    def publish(self, table: str, path: str, partitioned: bool = False) -> None:
+    def publish(self, table: str, path: str) -> None:
         """Point the catalog table at ``path``; the old version's files stay in place."""
         name = self.qualified(table)
+        columns, parts = self._staged[path]
+        partition_clause = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in parts)})" if parts else ""
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.catalog.createTable(f"{self.namespace}.{table}", path=path, source="parquet")
-        if partitioned:
+        self.spark.sql(
+            f"CREATE TABLE {name} ({columns}) USING parquet{partition_clause} LOCATION '{path}'"
+        )
+        if parts:
             self.spark.catalog.recoverPartitions(f"{self.namespace}.{table}")
 
     def write(
@@ -61,14 +70,14 @@ class TableStore:
     ) -> DataFrame:
         """Stage and publish one table; return it as read back from storage."""
         path = self.stage(table, df, partition_by, sort_by)
-        self.publish(table, path, partitioned=bool(partition_by))
+        self.publish(table, path)
         return self.read(table)
 
     def write_all(self, tables: dict[str, tuple[DataFrame, Sequence[str]]]) -> dict[str, DataFrame]:
         """Write several tables, publishing none until all of them are stored."""
         staged = {name: self.stage(name, df, parts) for name, (df, parts) in tables.items()}
         for name, path in staged.items():
-            self.publish(name, path, partitioned=bool(tables[name][1]))
+            self.publish(name, path)
         return {name: self.read(name) for name in tables}
 
     def read(self, table: str) -> DataFrame:
