@@ -228,9 +228,9 @@ def archive_closed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     accounts = load(spark, data_dir, "bank_accounts")
     kept, archived = delete(accounts, F.col("is_active") == F.lit(False))
     store = TableStore(spark)
-    previous = store.read("accounts_archive") if store.exists("accounts_archive") else None
-    archive = archived if previous is None else previous.unionByName(archived)
-    store.write_all({"bank_accounts": (kept, ()), "accounts_archive": (archive, ())})
+    staged = store.stage("bank_accounts", kept)
+    store.append("accounts_archive", archived)
+    store.publish("bank_accounts", staged)
     return archived
 
 
