@@ -83,25 +83,33 @@ class TableStore:
     def append(self, table: str, df: DataFrame, batch: str | None = None) -> DataFrame:
         """Append ``df`` as a new ``batch`` partition of ``table`` without rewriting earlier rows.
 
-        The rows are written to their own folder and attached as one more
-        partition; running the same ``batch`` again replaces that partition's
-        location instead of adding the rows twice.
+        Batches live in ``<root>/<table>/batch=<name>``; the catalog table is
+        (re)attached to all batch folders found there, so appends made by an
+        earlier session are not lost. A batch already written completely is
+        not written again.
         """
         batch = batch or run_stamp()
-        path = f"{self.root}/{table}/batch={batch}"
-        df.write.mode("errorifexists").format("parquet").save(path)
+        base = f"{self.root}/{table}"
+        path = f"{base}/batch={batch}"
+        if not self._exists(path + "/_SUCCESS"):
+            df.write.mode("errorifexists").format("parquet").save(path)
         name = self.qualified(table)
         if not self.exists(table):
             columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
             self.spark.sql(
                 f"CREATE TABLE {name} ({columns}, `batch` string) USING parquet PARTITIONED BY (`batch`) "
-                f"LOCATION '{self.root}/{table}/appends'"
+                f"LOCATION '{base}'"
             )
+            self.spark.catalog.recoverPartitions(f"{self.namespace}.{table}")
         self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION (`batch` = '{batch}')")
-        self.spark.sql(f"ALTER TABLE {name} PARTITION (`batch` = '{batch}') SET LOCATION '{path}'")
         self.spark.catalog.refreshTable(f"{self.namespace}.{table}")
         return self.read(table)
 
+    def _exists(self, path: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
     def read(self, table: str) -> DataFrame:
         return self.spark.table(f"{self.namespace}.{table}")
 
