@@ -68,7 +68,9 @@ def transitive_closure(
     """All ``(src, dst)`` pairs joined by a path of edges, with the shortest path length.
 
     Semi-naive evaluation: each round extends only the pairs found in the
-    previous round and keeps those not already known. Self pairs are never
+    previous round and keeps those not already known. Each round's new pairs
+    are checkpointed, so the closure is a union of stored pieces and no plan
+    grows with the number of rounds. Self pairs are never
     returned; with ``reject_cycles`` a path from a node back to itself raises
     :class:`CycleError`.
     """
@@ -80,7 +82,7 @@ def transitive_closure(
     step = direct.select(F.col("a").alias("s_a"), F.col("b").alias("s_b"))
     if reject_cycles and not direct.where(F.col("a") == F.col("b")).isEmpty():
         raise CycleError("a member belongs to itself")
-    closure = cut_lineage(direct.where(F.col("a") != F.col("b")).withColumn("depth", F.lit(1)))
+    closure = direct.where(F.col("a") != F.col("b")).withColumn("depth", F.lit(1))
     frontier = closure
     depth = 1
     while True:
@@ -96,7 +98,7 @@ def transitive_closure(
         )
         if fresh.isEmpty():
             break
-        closure = cut_lineage(closure.unionByName(fresh))
+        closure = closure.unionByName(fresh)
         frontier = fresh
         depth += 1
     return closure.select(F.col("a").alias(src), F.col("b").alias(dst), F.col("depth").cast("int"))

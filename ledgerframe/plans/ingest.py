@@ -30,12 +30,13 @@ def ingest(spark: SparkSession, raw: DataFrame, store: TableStore) -> DataFrame:
     current = current_versions(raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         clean, quarantine = split_clean(current)
-        tables = store.write_all(
-            {CLEAN_TABLE: (clean, ["event_date"]), QUARANTINE_TABLE: (quarantine, ())}
-        )
+        clean_path = store.stage(CLEAN_TABLE, clean, ["event_date"], ["transaction_id"])
+        quarantine_path = store.stage(QUARANTINE_TABLE, quarantine)
+        store.publish(CLEAN_TABLE, clean_path)
+        store.publish(QUARANTINE_TABLE, quarantine_path)
     finally:
         current.unpersist()
-    return tables[CLEAN_TABLE].select(*CLEAN_COLUMNS)
+    return store.read(CLEAN_TABLE).select(*CLEAN_COLUMNS)
 
 
 def ledger_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -169,7 +169,10 @@ SELECT w.address, a.account_id, a.email FROM bank_accounts a JOIN w ON lower(a.e
 def layout_hot_subset(spark: SparkSession, data_dir: str, large: int = 5_000_000) -> DataFrame:
     """Split the clean ledger by a large-amount flag and read the large slice."""
     clean = clean_ledger(spark, data_dir).withColumn("is_large", F.col("amount") > F.lit(large))
-    stored = TableStore(spark).write("ledger_by_size", clean, partition_by=["is_large"])
+    stored = TableStore(spark).write(
+        "ledger_by_size", clean, partition_by=["is_large"],
+        sort_by=["from_account_number", "to_account_number", "transaction_date"],
+    )
     return stored.where(F.col("is_large")).select(
         "transaction_id", "from_account_number", "to_account_number", "amount", "transaction_date"
     )

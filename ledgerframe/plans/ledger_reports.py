@@ -313,7 +313,7 @@ FROM acc LEFT JOIN sent USING (customer_id) LEFT JOIN recv USING (customer_id)
 """
 
 
-def approx_distinct_senders(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_senders(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct senders per day (HyperLogLog++) and the exact row count."""
     raw = load(spark, data_dir, "ledger_txns")
     return raw.groupBy(F.to_date("transaction_date").alias("day")).agg(

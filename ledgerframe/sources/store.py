@@ -35,8 +35,17 @@ class TableStore:
         partition_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
     ) -> str:
-        """Write ``df`` to a new version folder and return its path (not yet published)."""
+        """Write ``df`` to a new version folder and return its path (not yet published).
+
+        A partitioned table with ``sort_by`` is first range-partitioned on its
+        partition columns plus ``sort_by``: each task then writes a few partition values
+        instead of every task writing a small file for every value, and a hot
+        value is still split across tasks by the secondary keys.
+        """
         path = f"{self.root}/{table}/v={run_stamp()}"
+        if partition_by and sort_by:
+            n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            df = df.repartitionByRange(n, *partition_by, *sort_by)
         if sort_by:
             df = df.sortWithinPartitions(*partition_by, *sort_by)
         writer = df.write.mode("errorifexists").format("parquet")
