@@ -55,12 +55,15 @@ WHERE transaction_date BETWEEN TIMESTAMP '2024-03-01 00:00:00' AND TIMESTAMP '20
 """
 
 
-def busiest_sender(ledger: DataFrame) -> Column:
-    """Scalar: the sender with the most rows (ties to the smallest account number)."""
+def busiest_sender(ledger: DataFrame) -> str | None:
+    """The sender with the most rows (ties to the smallest account number), fetched as one value.
+
+    It is fetched rather than left as a scalar subquery so that the read
+    below gets a literal it can push into the Parquet scan.
+    """
     counts = ledger.where(F.col("from_account_number").isNotNull()).groupBy("from_account_number").count()
-    return counts.agg(F.min(F.struct((-F.col("count")).alias("k"), "from_account_number"))).scalar()[
-        "from_account_number"
-    ]
+    top = counts.agg(F.min(F.struct((-F.col("count")).alias("k"), "from_account_number")).alias("m")).first()
+    return top["m"]["from_account_number"] if top["m"] is not None else None
 
 
 def layout_composite(
@@ -79,7 +82,7 @@ def layout_composite(
     stored = write_clustered(
         TableStore(spark), "ledger_by_sender", clean, ["from_account_number", "transaction_date"], _files(spark)
     )
-    who = F.lit(account) if account is not None else busiest_sender(stored)
+    who = F.lit(account if account is not None else busiest_sender(stored))
     return stored.where(
         (F.col("from_account_number") == who) & F.col("transaction_date").between(F.lit(t1), F.lit(t2))
     ).select("transaction_id", "from_account_number", "transaction_type", "amount", "transaction_date")
@@ -120,7 +123,8 @@ def layout_bucketed(spark: SparkSession, data_dir: str, buckets: int | None = No
     store = TableStore(spark)
     accounts = write_bucketed(store, "accounts_bucketed", load(spark, data_dir, "bank_accounts"), "account_number", n)
     ledger = write_bucketed(store, "ledger_bucketed", clean_ledger(spark, data_dir), "from_account_number", n)
-    joined = ledger.join(accounts, ledger["from_account_number"] == accounts["account_number"])
+    # A merge join over the co-bucketed tables reads matching buckets side by side: no exchange.
+    joined = ledger.hint("merge").join(accounts, ledger["from_account_number"] == accounts["account_number"])
     return joined.select(
         ledger["transaction_id"], ledger["from_account_number"], accounts["customer_id"],
         accounts["currency"].alias("account_currency"), accounts["is_active"],
