@@ -30,7 +30,7 @@ STAFF_REQUIRED = ("dept_id", "salary", "email", "status", "date_of_birth")
 TRANSACTION_TYPES = ("transfer", "payment", "salary", "withdrawal", "deposit", "fee")
 TRANSACTION_STATUSES = ("completed", "pending", "failed", "reversed", "active")
 CURRENCIES = ("KZT", "USD", "EUR", "RUB", "CNY", "GBP")
-# Staff statuses allowed by the staff table contract.
+# Staff statuses the staff table allows.
 STAFF_STATUSES = ("Active", "Inactive", "On Leave", "Terminated")
 
 
@@ -282,7 +282,7 @@ WHERE project_id IN (SELECT project_id FROM projects WHERE dept_id IN (101, 102,
 
 
 def staff_violations(staff: DataFrame, departments: DataFrame, as_of: dt.date) -> DataFrame:
-    """``(rule, employee_id)`` for every rule of the staff table contract that a row breaks."""
+    """``(rule, employee_id)`` for every rule of the staff table that a row breaks."""
     row_rules = [
         ("not_null_first_name", F.col("first_name").isNull(), None),
         ("not_null_last_name", F.col("last_name").isNull(), None),
@@ -310,7 +310,7 @@ def staff_violations(staff: DataFrame, departments: DataFrame, as_of: dt.date) -
 
 
 class BatchRejected(ValueError):
-    """A batch broke its table contract in reject mode; nothing was written."""
+    """A batch broke the table rules in reject mode; nothing was written."""
 
 
 def enforce_staff(
@@ -322,7 +322,7 @@ def enforce_staff(
     violations = staff_violations(staff, departments, as_of).persist()
     if mode == "reject":
         if not violations.isEmpty():
-            raise BatchRejected("the staff batch breaks its table contract")
+            raise BatchRejected("the staff batch breaks the staff table rules")
         store.write("staff", staff)
         return violations
     bad_keys = violations.select("employee_id")
@@ -336,7 +336,7 @@ def enforce_staff(
 def integrity_enforce(
     spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, mode: str = "quarantine"
 ) -> DataFrame:
-    """Check a staff batch against its table contract before writing it."""
+    """Check a staff batch against all rules of the staff table before writing it."""
     return enforce_staff(
         spark, load(spark, data_dir, "staff"), load(spark, data_dir, "departments"), as_of, mode,
         TableStore(spark),

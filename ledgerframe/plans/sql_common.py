@@ -24,7 +24,7 @@ def rounded_ratio_sql(num: str, den: str, places: int = 2) -> str:
     """DuckDB expression: num / den rounded half away from zero, computed exactly.
 
     DuckDB divides decimals in floating point; scaling to integers first keeps
-    the reference exact. ``num`` must have at most 6 decimal places.
+    the DuckDB result exact. ``num`` must have at most 6 decimal places.
     """
     units = f"CAST(round(({num}) * 1000000) AS HUGEINT)"
     d = f"(CAST({den} AS HUGEINT) * 1000000)"
