@@ -127,7 +127,7 @@ def sample_texts(labelled: DataFrame, snippets: int = 160, length: int = 200) ->
     """Encoded sample text per language: about ``snippets`` pieces of ``length`` characters from as many documents.
 
     Documents are picked by hash over the whole table, so the sample's size is
-    bounded by these parameters and the number of languages.
+    bounded by these parameters and the number of languages. The most frequent language comes first.
     """
     usable = labelled.where(F.col("lang").isNotNull() & (F.length(F.trim("text")) > 0))
     sizes = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
@@ -144,7 +144,7 @@ def sample_texts(labelled: DataFrame, snippets: int = 160, length: int = 200) ->
             out[r["lang"]].append(np.append(encode(r["piece"]), np.uint8(0)))
     # Equal sample sizes, so that no language has more phrases to offer.
     room = min(sum(map(len, v)) for v in out.values())
-    return {k: np.concatenate(v)[: max(room, 2_000)].tobytes() for k, v in sorted(out.items())}
+    return {k: np.concatenate(out[k])[: max(room, 2_000)].tobytes() for k in sorted(out, key=lambda k: (-sizes[k], k))}
 
 
 def identify(docs: DataFrame, samples: dict[str, bytes], prediction: str = "lang_pred", score: str = "score") -> DataFrame:
@@ -152,7 +152,7 @@ def identify(docs: DataFrame, samples: dict[str, bytes], prediction: str = "lang
 
     Whole texts are parsed, of any length. The score is the share by which the
     best language's entropy lies below that of the second best (1 if there is
-    only one language); of equal entropies the first language by name wins. A
+    only one language); of equal entropies the first sample's language wins. A
     text that is NULL or has no letters gets ``und`` and 0, and so does every text if
     there are no samples. Input columns that have the names of the two new ones are replaced.
     """
