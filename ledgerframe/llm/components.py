@@ -14,6 +14,15 @@ def _with_least(edges: DataFrame) -> DataFrame:
     return edges.join(least, "u").select("u", "v", F.least("u", "m").alias("m"))
 
 
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node hangs under one other node at most, and that one under none."""
+    roles = edges.select(F.explode(F.array(
+        F.struct(F.col("u").alias("node"), F.lit(1).alias("below"), F.lit(0).alias("above")),
+        F.struct(F.col("v").alias("node"), F.lit(0).alias("below"), F.lit(1).alias("above")),
+    )).alias("r")).select("r.*")
+    return roles.groupBy("node").agg(F.sum("below").alias("below"), F.max("above").alias("above")).where("below + above > 1").isEmpty()
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its component, as ``(node, component)``.
 
@@ -26,21 +35,15 @@ def components(edges: DataFrame) -> DataFrame:
     current = written(
         edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "edges"
     )
-    before = None
-    while True:
-        both = written(current.union(current.select("v", "u")), "edges-both-ways")
-        large = written(_with_least(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct(), "edges")
-        hung = _with_least(large)
+    while not _all_stars(current):
+        both = _with_least(current.union(current.select("v", "u")))
+        large = written(both.where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct(), "edges")
+        small = _with_least(large)
         current = written(
-            hung.select(F.col("v").alias("u"), F.col("m").alias("v"))
-            .union(hung.select("u", F.col("m").alias("v")))
-            .where("u <> v").distinct(),
+            small.select(F.explode(F.array(F.struct(F.col("v").alias("u"), "m"), F.struct("u", "m"))).alias("e"))
+            .select("e.u", F.col("e.m").alias("v")).where("u <> v").distinct(),
             "edges",
         )
-        state = current.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before = state
     return current.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
         current.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     )

@@ -12,7 +12,7 @@ Three observations keep this linear in practice and exact in every case:
 
 * Documents with equal sets are one set.
 * Lists of length one cannot contribute. A set with too few longer lists has no partner and leaves early.
-* Only components matter. Sets are first linked with the leader of most of their lists;
+* Only components matter. Sets are first linked with the leader of most of their lists, a text that many others resemble;
   after that, only pairs across components are looked at.
 """
 
@@ -39,7 +39,7 @@ POSTINGS = "part int, keys binary, owners binary, sets binary, sizes binary"
 SHARED = "part int, sets binary, sizes binary, keys binary, counts binary"
 POSTINGS_ARROW = pa.schema([("part", pa.int32()), *[(n, pa.binary()) for n in ("keys", "owners", "sets", "sizes")]])
 SHARED_ARROW = pa.schema([("part", pa.int32()), *[(n, pa.binary()) for n in ("sets", "sizes", "keys", "counts")]])
-LIVE = "set_id bigint, size bigint, prefix int, shingles array<bigint>"
+LIVE = "set_id bigint, size bigint, prefix int, weight double, shingles array<bigint>"
 
 
 def set_id(shingles: np.ndarray) -> np.uint64:
@@ -149,7 +149,8 @@ def _shared_lists(index: DataFrame, parts: int) -> DataFrame:
 def _live_sets(shared: DataFrame, parts: int, similarity: int) -> DataFrame:
     """Sets that occur in enough shared lists, with these shingles from the shortest list to the longest.
 
-    ``prefix`` of them are left to be merged once the longest lists are set aside.
+    ``prefix`` of them are left to be merged once the longest lists are set aside. ``weight`` is the mean
+    length of the lists, in logarithms: high for a text that many others derive from.
     """
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,11 +159,14 @@ def _live_sets(shared: DataFrame, parts: int, similarity: int) -> DataFrame:
         sizes, counts = (joined((np.frombuffer(r[k], np.uint32) for r in rows), np.uint32) for k in ("sizes", "counts"))
         order = np.lexsort((keys, counts, sets))
         sets, keys, sizes = sets[order], keys[order], sizes[order].astype(np.int64)
-        starts = np.flatnonzero(np.diff(runs(sets), prepend=-1)) if len(sets) else np.zeros(0, np.int64)
+        if not len(sets):
+            return
+        starts = np.flatnonzero(np.diff(runs(sets), prepend=-1))
         found = np.diff(starts, append=len(sets))
         size = sizes[starts]
         least = -(-similarity * size // 100)
         live = found >= least
+        weight = np.add.reduceat(np.log(counts[order]), starts) / size
         prefix = (found - least + 1)[live]
         picked = np.repeat(live, found)
         lists = pa.ListArray.from_arrays(
@@ -171,8 +175,8 @@ def _live_sets(shared: DataFrame, parts: int, similarity: int) -> DataFrame:
         for at in range(0, len(lists), 2000):
             part = slice(at, at + 2000)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(sets[starts][live].view(np.int64)[part]), pa.array(size[live][part]), pa.array(prefix.astype(np.int32)[part]), lists[part]],
-                names=["set_id", "size", "prefix", "shingles"],
+                [pa.array(sets[starts][live].view(np.int64)[part]), pa.array(size[live][part]), pa.array(prefix.astype(np.int32)[part]), pa.array(weight[live][part]), lists[part]],
+                names=["set_id", "size", "prefix", "weight", "shingles"],
             )
 
     return shared.repartitionById(parts, "part").mapInArrow(gather, LIVE)
@@ -205,10 +209,10 @@ def similar_sets(docs: DataFrame, entries: int, similarity: int = SIMILARITY) ->
     shared = written(_shared_lists(_index(docs, parts), parts), "shared-lists")
     live = written(_live_sets(shared, parts, similarity), "live-sets")
     short = written(
-        live.select("set_id", "size", F.size("shingles").alias("found"), F.posexplode(F.slice("shingles", F.lit(1), F.col("prefix"))).alias("at", "shingle")),
+        live.select("set_id", "size", "weight", F.size("shingles").alias("found"), F.posexplode(F.slice("shingles", F.lit(1), F.col("prefix"))).alias("at", "shingle")),
         "short-lists",
     )
-    leaders = short.groupBy("shingle").agg(F.min("set_id").alias("leader"))
+    leaders = short.groupBy("shingle").agg(F.max_by("set_id", F.struct("weight", "set_id")).alias("leader"))
     votes = (
         short.join(leaders, "shingle").where("leader <> set_id").groupBy("set_id", "leader").count()
         .groupBy("set_id").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader"))
