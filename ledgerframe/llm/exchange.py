@@ -20,7 +20,7 @@ U64 = np.uint64
 #: Bits of a hash that are sent besides the part number, which is taken from the top.
 KEY_BITS = 40
 #: Entries that one part holds at most, on average.
-PART_ENTRIES = 4_000_000
+PART_ENTRIES = 1_500_000
 
 
 def part_count(df: DataFrame, entries: int) -> int:
@@ -72,7 +72,7 @@ def joined(chunks: Iterable[np.ndarray], dtype: type) -> np.ndarray:
     return np.concatenate(chunks) if chunks else np.zeros(0, dtype)
 
 
-def batches_of(rows: list[tuple], schema: pa.Schema, size: int = 16_000_000) -> Iterator[pa.RecordBatch]:
+def batches_of(rows: list[tuple], schema: pa.Schema, size: int = 4_000_000) -> Iterator[pa.RecordBatch]:
     """Record batches of about ``size`` bytes from rows with binary columns."""
     start, held = 0, 0
     for end, row in enumerate(rows, 1):

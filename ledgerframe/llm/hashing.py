@@ -10,7 +10,7 @@ import pyarrow as pa
 
 U64 = np.uint64
 #: Texts are hashed together until they have this many bytes, so that the arrays stay in cache.
-GROUP_BYTES = 1 << 20
+GROUP_BYTES = 1 << 19
 SHINGLE = 5
 
 

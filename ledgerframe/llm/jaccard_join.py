@@ -33,7 +33,7 @@ from ledgerframe.llm.hashing import U64, mix, shingle_sets
 #: Documents are linked from this similarity, in hundredths.
 SIMILARITY = 75
 #: Shingles indexed together by one task.
-BLOCK = 3_000_000
+BLOCK = 1_000_000
 
 POSTINGS = "part int, keys binary, owners binary, sets binary, sizes binary"
 SHARED = "part int, sets binary, sizes binary, keys binary, counts binary"

@@ -26,7 +26,7 @@ CODES, PAD = 64, 63
 #: Texts are parsed in pieces of this many codes side by side; a phrase ends with its piece.
 PIECE = 256
 #: Codes parsed together in one task.
-BLOCK = 4_000_000
+BLOCK = 1_000_000
 RESTART = np.int32(-(2**31))
 
 

@@ -35,7 +35,7 @@ PERIOD = 133
 #: Bytes after a covered position that lie in the passage whatever the shift.
 NAME = LENGTH - PERIOD + 1
 #: Samples or suffixes handled together by one task.
-BLOCK = 2_000_000
+BLOCK = 1_000_000
 
 SAMPLES = pa.schema([("part", pa.int32()), *[(n, pa.binary()) for n in ("names", "owners", "docs", "places")]])
 PLACES = pa.schema([("part", pa.int32()), ("docs", pa.binary()), ("places", pa.binary())])
