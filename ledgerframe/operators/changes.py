@@ -22,16 +22,21 @@ def is_true(predicate: Column) -> Column:
     return F.coalesce(predicate, F.lit(False))
 
 
+def _as_type(value: Column, type_: str) -> Column:
+    whole = type_ in ("tinyint", "smallint", "int", "bigint")
+    return (F.round(value) if whole else value).cast(type_)
+
+
 def update(df: DataFrame, assignments: Mapping[str, Column], where: Column | None = None) -> DataFrame:
     """Set columns on rows where ``where`` is TRUE (all rows without ``where``).
 
     Every right-hand side sees the old row, as in SQL's ``UPDATE .. SET``.
-    Each new value is cast back to its column's type.
+    Each new value is cast back to its column's type; a fraction is rounded where the column holds whole numbers.
     """
     types = dict(df.dtypes)
     hit = is_true(where) if where is not None else F.lit(True)
     new_cols = {
-        name: F.when(hit, value.cast(types[name]) if name in types else value).otherwise(
+        name: F.when(hit, _as_type(value, types[name]) if name in types else value).otherwise(
             F.col(name) if name in types else F.lit(None)
         )
         for name, value in assignments.items()

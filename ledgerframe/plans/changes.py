@@ -27,6 +27,7 @@ from ledgerframe.operators.changes import (
 from ledgerframe.operators.ids import assign_ids
 from ledgerframe.operators.sizing import broadcast_if_small
 from ledgerframe.plans.sql_common import rounded_ratio_sql
+from ledgerframe.session import run_stamp
 from ledgerframe.sources.store import TableStore
 from ledgerframe.sources.tables import SCHEMAS, load
 
@@ -224,13 +225,17 @@ WHERE employee_id IN (SELECT employee_id FROM staff WHERE status = 'Terminated')
 
 
 def archive_closed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Move inactive accounts into the archive; both tables are published together."""
+    """Move inactive accounts into the archive; both tables change in one commit.
+
+    Accounts that the archive already holds are not archived again.
+    """
     accounts = load(spark, data_dir, "bank_accounts")
     kept, archived = delete(accounts, F.col("is_active") == F.lit(False))
     store = TableStore(spark)
-    staged = store.stage("bank_accounts", kept)
-    store.append("accounts_archive", archived)
-    store.publish("bank_accounts", staged)
+    fresh = archived
+    if store.exists("accounts_archive"):
+        fresh = archived.join(store.read("accounts_archive").select("account_id"), "account_id", "left_anti").select(*archived.columns)
+    store.commit({"bank_accounts": store.stage("bank_accounts", kept)}, {"accounts_archive": fresh}, run_stamp())
     return archived
 
 

@@ -30,10 +30,10 @@ def ingest(spark: SparkSession, raw: DataFrame, store: TableStore) -> DataFrame:
     current = current_versions(raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         clean, quarantine = split_clean(current)
-        clean_path = store.stage(CLEAN_TABLE, clean, ["event_date"], ["transaction_id"])
-        quarantine_path = store.stage(QUARANTINE_TABLE, quarantine)
-        store.publish(CLEAN_TABLE, clean_path)
-        store.publish(QUARANTINE_TABLE, quarantine_path)
+        store.commit({
+            CLEAN_TABLE: store.stage(CLEAN_TABLE, clean, ["event_date"], ["transaction_id"]),
+            QUARANTINE_TABLE: store.stage(QUARANTINE_TABLE, quarantine),
+        })
     finally:
         current.unpersist()
     return store.read(CLEAN_TABLE).select(*CLEAN_COLUMNS)
@@ -59,11 +59,7 @@ def rebuild_slice(spark: SparkSession, raw: DataFrame, day: dt.date, store: Tabl
     slice_ = clean.where(F.col("event_date") == F.lit(day))
     if not store.exists(CLEAN_TABLE):
         ingest(spark, raw, store)
-    path = store.stage(f"{CLEAN_TABLE}_slices", slice_.drop("event_date"))
-    table = store.qualified(CLEAN_TABLE)
-    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION (event_date = DATE '{day}')")
-    spark.sql(f"ALTER TABLE {table} PARTITION (event_date = DATE '{day}') SET LOCATION '{path}'")
-    spark.catalog.refreshTable(f"{store.namespace}.{CLEAN_TABLE}")
+    store.commit({CLEAN_TABLE: store.replace_slice(CLEAN_TABLE, f"event_date = DATE '{day}'", slice_.drop("event_date"))})
     return store.read(CLEAN_TABLE).where(F.col("event_date") == F.lit(day)).select(*CLEAN_COLUMNS)
 
 
@@ -99,7 +95,8 @@ def change_column_type(spark: SparkSession, data_dir: str, type_: str = "decimal
     )
     if report.where(~F.col("fits")).isEmpty():
         TableStore(spark).write(
-            CLEAN_TABLE, clean.withColumn("amount", rounded.cast(type_)), partition_by=["event_date"]
+            CLEAN_TABLE, clean.withColumn("amount", rounded.cast(type_)), partition_by=["event_date"],
+            sort_by=["transaction_id"],
         )
     return report
 
@@ -135,6 +132,3 @@ def read_dept_summary(store: TableStore) -> DataFrame:
 def dept_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Materialize the department summary by full recomputation and return the stored rows."""
     return refresh_dept_summary(spark, data_dir, TableStore(spark))
-
-
-DEPT_SUMMARY_REFRESH_SQL = workforce.DEPT_SUMMARY_SQL

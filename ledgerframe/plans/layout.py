@@ -243,7 +243,7 @@ def json_contains(v: Column, query: dict, prefix: str = "$") -> Column:
             value = Decimal(str(want))
             test = numeric & (
                 F.try_variant_get(v, path, "decimal(38,10)") == F.lit(value).cast("decimal(38,10)")
-            )
+            ) & (F.try_variant_get(v, path, "double") == F.lit(float(value)))
         elif isinstance(want, str):
             test = (kind == "STRING") & (F.try_variant_get(v, path, "string") == F.lit(want))
         elif isinstance(want, dict):

@@ -345,8 +345,10 @@ def heavy_senders(spark: SparkSession, data_dir: str, min_share: float = 0.01, t
 
     One scan with a partially aggregated count per sender; the total is the
     sum of those counts (a scalar subquery, no join), and at most ``top``
-    senders are returned.
+    senders are returned. ``top`` must leave room for every sender that can reach the share.
     """
+    if top * min_share < 1:
+        raise ValueError(f"up to {int(1 / min_share)} senders can hold a share of {min_share}; raise top above {top}")
     raw = load(spark, data_dir, "ledger_txns").where(F.col("from_account_number").isNotNull())
     counts = raw.groupBy("from_account_number").agg(F.count(F.lit(1)).alias("est_count"))
     total = counts.agg(F.sum("est_count")).scalar()

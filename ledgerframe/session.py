@@ -2,8 +2,8 @@
 
 Jobs that write tables or cut lineage need a folder every executor can reach.
 On a cluster that folder is the one named by ``spark.checkpoint.dir``; the
-library reads it from the session and only falls back to the warehouse folder
-when the setting is absent.
+library reads it from the session. Only a local session may leave it out; the
+warehouse folder then takes its place.
 """
 
 from __future__ import annotations
@@ -18,6 +18,9 @@ def work_root(spark: SparkSession) -> str:
     """Return the shared folder for checkpoints and written tables."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        master = spark.conf.get("spark.master", "")
+        if not master.startswith("local[") and master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_ledgerframe"
     root = root.rstrip("/")
     _ensure_checkpoint_dir(spark, root)

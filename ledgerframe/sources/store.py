@@ -1,26 +1,38 @@
 """A versioned table store on shared storage.
 
-Each write goes to a new folder ``<root>/<table>/v=<stamp>``; publishing a
-table points a catalog table at that folder. Readers therefore never see a
-half-written table, several tables can be written first and published
-together, and no earlier version is ever deleted by the job that replaces it.
+Data is first written to new folders that no reader looks at. A commit then
+makes any number of tables and appended batches visible together: it adds one
+small file to ``<root>/_commits`` that names the folders of every table. Folders of jobs that
+stopped half-way are never named, so they are never read, and no earlier version is deleted.
+
+The catalog follows the last commit. If a job stops between the commit and the
+catalog's update, the next reader brings the catalog up to date.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import hashlib
+import json
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerframe.session import run_stamp, work_root
 
 
+def fingerprint(df: DataFrame) -> str:
+    """A name for the contents of ``df``, whatever the order of its rows."""
+    row = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]).cast("decimal(38,0)")
+    n, total = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(row), F.lit(0))).first()
+    return hashlib.sha256(f"{n}:{total}".encode()).hexdigest()[:20]
+
+
 class TableStore:
     """Write DataFrames as Parquet versions and publish them under a namespace."""
 
     def __init__(self, spark: SparkSession, namespace: str = "ledgerframe", root: str | None = None):
         self.spark = spark
-        self._staged: dict[str, tuple[str, Sequence[str]]] = {}
         self.namespace = namespace
         self.root = (root or work_root(spark) + "/tables").rstrip("/") + f"/{namespace}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
@@ -28,14 +40,73 @@ class TableStore:
     def qualified(self, table: str) -> str:
         return f"`{self.namespace}`.`{table}`"
 
+    # ------------------------------------------------------------ commits
+
+    def _path(self, path: str):
+        p = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _last_commit(self) -> int:
+        folder, fs = self._path(f"{self.root}/_commits")
+        if not fs.exists(folder):
+            return 0
+        names = [s.getPath().getName() for s in fs.listStatus(folder)]
+        return max((int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit()), default=0)
+
+    def _state(self, number: int | None = None) -> dict[str, dict]:
+        """The folders of every table as of a commit, by default the last one."""
+        number = self._last_commit() if number is None else number
+        if not number:
+            return {}
+        text = self.spark.read.text(f"{self.root}/_commits/{number:09d}.json", wholetext=True).first()[0]
+        return json.loads(text)
+
+    def _record(self, changes: Mapping[str, dict]) -> None:
+        """Add a commit with ``changes``; starts over if another job has committed meanwhile."""
+        while True:
+            number = self._last_commit()
+            state = self._state(number)
+            for table, change in changes.items():
+                kept = state.get(table, {}).get("slices", {}) if change.get("keep") else {}
+                entry = {**state.get(table, {}), **change} if change.get("keep") else dict(change)
+                entry["slices"] = {**kept, **change.get("slices", {})}
+                state[table] = {k: v for k, v in entry.items() if k != "keep"}
+            draft, fs = self._path(f"{self.root}/_commits/.draft-{run_stamp()}")
+            out = fs.create(draft, False)
+            out.write(bytearray(json.dumps(state).encode()))
+            out.close()
+            final, _ = self._path(f"{self.root}/_commits/{number + 1:09d}.json")
+            if not fs.exists(final) and fs.rename(draft, final):
+                return
+
+    def _show(self, table: str, entry: dict) -> None:
+        """Let the catalog table show what the commit says."""
+        name = self.qualified(table)
+        mark = hashlib.sha256(json.dumps(entry, sort_keys=True).encode()).hexdigest()
+        if self.spark.catalog.tableExists(f"{self.namespace}.{table}"):
+            shown = {r["key"]: r["value"] for r in self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+            if shown.get("committed") == mark:
+                return
+        parts = entry["partitions"]
+        clause = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in parts)})" if parts else ""
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self.spark.sql(
+            f"CREATE TABLE {name} ({entry['columns']}) USING parquet{clause} LOCATION '{entry['path']}' "
+            f"TBLPROPERTIES ('committed' = '{mark}')"
+        )
+        if parts and not entry["appended"]:
+            self.spark.catalog.recoverPartitions(f"{self.namespace}.{table}")
+        for spec, path in entry["slices"].items():
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({spec}) LOCATION '{path}'")
+            self.spark.sql(f"ALTER TABLE {name} PARTITION ({spec}) SET LOCATION '{path}'")
+        self.spark.catalog.refreshTable(f"{self.namespace}.{table}")
+
+    # ------------------------------------------------------------ writing
+
     def stage(
-        self,
-        table: str,
-        df: DataFrame,
-        partition_by: Sequence[str] = (),
-        sort_by: Sequence[str] = (),
-    ) -> str:
-        """Write ``df`` to a new version folder and return its path (not yet published).
+        self, table: str, df: DataFrame, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
+    ) -> dict:
+        """Write ``df`` to a new folder, not visible until :meth:`commit` gets the returned entry.
 
         A partitioned table with ``sort_by`` is first range-partitioned on its
         partition columns plus ``sort_by``: each task then writes a few partition values
@@ -52,75 +123,62 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
-        rest = [f for f in df.schema.fields if f.name not in partition_by]
-        parts = [df.schema[c] for c in partition_by]
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rest + parts)
-        self._staged[path] = (columns, tuple(partition_by))
-        return path
-
-    def publish(self, table: str, path: str) -> None:
-        """Point the catalog table at ``path``; the old version's files stay in place."""
-        name = self.qualified(table)
-        columns, parts = self._staged[path]
-        partition_clause = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in parts)})" if parts else ""
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.sql(
-            f"CREATE TABLE {name} ({columns}) USING parquet{partition_clause} LOCATION '{path}'"
-        )
-        if parts:
-            self.spark.catalog.recoverPartitions(f"{self.namespace}.{table}")
+        fields = [f for f in df.schema.fields if f.name not in partition_by] + [df.schema[c] for c in partition_by]
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+        return {"path": path, "columns": columns, "partitions": list(partition_by), "appended": False}
+
+    def has_batch(self, table: str, batch: str) -> bool:
+        return f"`batch` = '{batch}'" in self._state().get(table, {}).get("slices", {})
+
+    def commit(self, tables: Mapping[str, dict], appends: Mapping[str, DataFrame] | None = None, batch: str = "") -> None:
+        """Publish staged ``tables`` and append ``appends`` as one ``batch``, all together or not at all.
+
+        A batch that a table already has is not appended again, so a job that
+        is repeated after a stop, or run twice on the same input, adds its rows once.
+        """
+        changes = dict(tables)
+        for table, df in (appends or {}).items():
+            if not self.has_batch(table, batch):
+                staged = self.stage(table, df)
+                changes[table] = {
+                    "path": f"{self.root}/{table}/batches", "columns": staged["columns"] + ", `batch` string",
+                    "partitions": ["batch"], "appended": True, "keep": True,
+                    "slices": {f"`batch` = '{batch}'": staged["path"]},
+                }
+        if changes:
+            self._record(changes)
+        state = self._state()
+        for table in changes:
+            self._show(table, state[table])
 
     def write(
-        self,
-        table: str,
-        df: DataFrame,
-        partition_by: Sequence[str] = (),
-        sort_by: Sequence[str] = (),
+        self, table: str, df: DataFrame, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
     ) -> DataFrame:
-        """Stage and publish one table; return it as read back from storage."""
-        path = self.stage(table, df, partition_by, sort_by)
-        self.publish(table, path)
+        """Write and publish one table; return it as read back from storage."""
+        self.commit({table: self.stage(table, df, partition_by, sort_by)})
         return self.read(table)
 
     def write_all(self, tables: dict[str, tuple[DataFrame, Sequence[str]]]) -> dict[str, DataFrame]:
-        """Write several tables, publishing none until all of them are stored."""
-        staged = {name: self.stage(name, df, parts) for name, (df, parts) in tables.items()}
-        for name, path in staged.items():
-            self.publish(name, path)
+        """Write several tables and publish them in one commit."""
+        self.commit({name: self.stage(name, df, parts) for name, (df, parts) in tables.items()})
         return {name: self.read(name) for name in tables}
 
-    def append(self, table: str, df: DataFrame, batch: str | None = None) -> DataFrame:
-        """Append ``df`` as a new ``batch`` partition of ``table`` without rewriting earlier rows.
+    def replace_slice(self, table: str, slice_: str, df: DataFrame) -> dict:
+        """Stage ``df`` as the partition ``slice_`` of ``table``; pass the result to :meth:`commit`."""
+        return {"keep": True, "slices": {slice_: self.stage(f"{table}_slices", df)["path"]}}
 
-        Batches live in ``<root>/<table>/batch=<name>``; the catalog table is
-        (re)attached to all batch folders found there, so appends made by an
-        earlier session are not lost. A batch already written completely is
-        not written again.
-        """
-        batch = batch or run_stamp()
-        base = f"{self.root}/{table}"
-        path = f"{base}/batch={batch}"
-        if not self._exists(path + "/_SUCCESS"):
-            df.write.mode("errorifexists").format("parquet").save(path)
-        name = self.qualified(table)
-        if not self.exists(table):
-            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-            self.spark.sql(
-                f"CREATE TABLE {name} ({columns}, `batch` string) USING parquet PARTITIONED BY (`batch`) "
-                f"LOCATION '{base}'"
-            )
-            self.spark.catalog.recoverPartitions(f"{self.namespace}.{table}")
-        self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION (`batch` = '{batch}')")
-        self.spark.catalog.refreshTable(f"{self.namespace}.{table}")
+    def append(self, table: str, df: DataFrame, batch: str | None = None) -> DataFrame:
+        """Append ``df`` to ``table`` without rewriting earlier rows; see :meth:`commit`."""
+        self.commit({}, {table: df}, batch or run_stamp())
         return self.read(table)
 
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    # ------------------------------------------------------------ reading
 
     def read(self, table: str) -> DataFrame:
+        entry = self._state().get(table)
+        if entry:
+            self._show(table, entry)
         return self.spark.table(f"{self.namespace}.{table}")
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(f"{self.namespace}.{table}")
+        return table in self._state() or self.spark.catalog.tableExists(f"{self.namespace}.{table}")
