@@ -20,7 +20,7 @@ U64 = np.uint64
 #: Bits of a hash that are sent besides the part number, which is taken from the top.
 KEY_BITS = 40
 #: Entries that one part holds at most, on average.
-PART_ENTRIES = 1_500_000
+PART_ENTRIES = 2_000_000
 
 
 def part_count(df: DataFrame, entries: int) -> int:

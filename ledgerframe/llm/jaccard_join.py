@@ -33,13 +33,15 @@ from ledgerframe.llm.hashing import U64, mix, shingle_sets
 #: Documents are linked from this similarity, in hundredths.
 SIMILARITY = 75
 #: Shingles indexed together by one task.
-BLOCK = 1_000_000
+BLOCK = 1_500_000
 
 POSTINGS = "part int, keys binary, owners binary, sets binary, sizes binary"
 SHARED = "part int, sets binary, sizes binary, keys binary, counts binary"
 POSTINGS_ARROW = pa.schema([("part", pa.int32()), *[(n, pa.binary()) for n in ("keys", "owners", "sets", "sizes")]])
 SHARED_ARROW = pa.schema([("part", pa.int32()), *[(n, pa.binary()) for n in ("sets", "sizes", "keys", "counts")]])
-LIVE = "set_id bigint, size bigint, prefix int, weight double, shingles array<bigint>"
+LIVE = "set_id bigint, size bigint, found int, weight double, prefix array<bigint>, shingles binary"
+#: Bytes of a shingle's part number and key.
+WIDTH = 7
 
 
 def set_id(shingles: np.ndarray) -> np.uint64:
@@ -88,7 +90,7 @@ def _index(docs: DataFrame, parts: int) -> DataFrame:
                 if b > a:
                     present, place = np.unique(owners[a:b], return_inverse=True)
                     narrow = np.uint16 if len(present) <= 65536 else np.uint32
-                    rows.append((part, pack_keys(hashes[a:b]), place.astype(narrow).tobytes(), ids[present].tobytes(), sizes[present].tobytes()))
+                    rows.append((part, pack_keys(hashes[a:b]), place.astype(narrow).tobytes(), ids[present].tobytes(), pack_keys(sizes[present], 4)))
             yield from batches_of(rows, POSTINGS_ARROW)
 
         for batch in batches:
@@ -116,7 +118,7 @@ def _shared_lists(index: DataFrame, parts: int) -> DataFrame:
                 owners = np.frombuffer(row["owners"], np.uint16 if len(members) <= 65536 else np.uint32)
                 keys.append(found)
                 sets.append(members[owners])
-                sizes.append(np.frombuffer(row["sizes"], np.uint32)[owners])
+                sizes.append(unpack_keys(row["sizes"], 4).astype(np.uint32)[owners])
         keys = joined(keys, U64)
         order = np.argsort(keys, kind="stable")
         keys = keys[order]
@@ -147,9 +149,9 @@ def _shared_lists(index: DataFrame, parts: int) -> DataFrame:
 
 
 def _live_sets(shared: DataFrame, parts: int, similarity: int) -> DataFrame:
-    """Sets that occur in enough shared lists, with these shingles from the shortest list to the longest.
+    """Sets that occur in enough shared lists, with the ``found`` shingles of these lists, packed in ascending order.
 
-    ``prefix`` of them are left to be merged once the longest lists are set aside. ``weight`` is the mean
+    ``prefix`` has those that are left to be merged once the longest lists are set aside, from the shortest list on. ``weight`` is the mean
     length of the lists, in logarithms: high for a text that many others derive from.
     """
 
@@ -168,15 +170,17 @@ def _live_sets(shared: DataFrame, parts: int, similarity: int) -> DataFrame:
         live = found >= least
         weight = np.add.reduceat(np.log(counts[order]), starts) / size
         prefix = (found - least + 1)[live]
-        picked = np.repeat(live, found)
-        lists = pa.ListArray.from_arrays(
-            pa.array(np.concatenate([[0], np.cumsum(found[live])]), pa.int32()), pa.array(keys[picked].view(np.int64))
-        )
-        for at in range(0, len(lists), 2000):
-            part = slice(at, at + 2000)
+        first, found = starts[live], found[live]
+        for at in range(0, len(first), 1000):
+            some = slice(at, at + 1000)
+            packed = [pack_keys(np.sort(keys[a : a + n]), WIDTH) for a, n in zip(first[some], found[some], strict=True)]
+            heads = [keys[a : a + n].view(np.int64) for a, n in zip(first[some], prefix[some], strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(sets[starts][live].view(np.int64)[part]), pa.array(size[live][part]), pa.array(prefix.astype(np.int32)[part]), pa.array(weight[live][part]), lists[part]],
-                names=["set_id", "size", "prefix", "weight", "shingles"],
+                [
+                    pa.array(sets[first[some]].view(np.int64)), pa.array(size[live][some]), pa.array(found[some], pa.int32()),
+                    pa.array(weight[live][some]), pa.array(heads, pa.list_(pa.int64())), pa.array(packed, pa.binary()),
+                ],
+                names=["set_id", "size", "found", "weight", "prefix", "shingles"],
             )
 
     return shared.repartitionById(parts, "part").mapInArrow(gather, LIVE)
@@ -192,10 +196,10 @@ def _verified(pairs: DataFrame, live: DataFrame, similarity: int) -> DataFrame:
             needed = required_overlap(*(batch.column(k).to_numpy() for k in ("size_a", "size_b")), similarity)
             good = np.zeros(batch.num_rows, bool)
             last, probe = None, None
-            for i, (a, of_a, of_b) in enumerate(zip(batch.column("a").to_pylist(), batch.column("of_a"), batch.column("of_b"), strict=True)):
+            for i, (a, of_a, of_b) in enumerate(zip(*(batch.column(k).to_pylist() for k in ("a", "of_a", "of_b")), strict=True)):
                 if a != last:
-                    last, probe = a, np.sort(of_a.values.to_numpy())
-                sought = of_b.values.to_numpy()
+                    last, probe = a, unpack_keys(of_a, WIDTH)
+                sought = unpack_keys(of_b, WIDTH)
                 at = np.minimum(np.searchsorted(probe, sought), len(probe) - 1)
                 good[i] = np.count_nonzero(probe[at] == sought) >= needed[i]
             yield pa.RecordBatch.from_arrays([batch.column("a").filter(pa.array(good)), batch.column("b").filter(pa.array(good))], names=["a", "b"])
@@ -209,7 +213,7 @@ def similar_sets(docs: DataFrame, entries: int, similarity: int = SIMILARITY) ->
     shared = written(_shared_lists(_index(docs, parts), parts), "shared-lists")
     live = written(_live_sets(shared, parts, similarity), "live-sets")
     short = written(
-        live.select("set_id", "size", "weight", F.size("shingles").alias("found"), F.posexplode(F.slice("shingles", F.lit(1), F.col("prefix"))).alias("at", "shingle")),
+        live.select("set_id", "size", "weight", "found", F.posexplode("prefix").alias("at", "shingle")),
         "short-lists",
     )
     leaders = short.groupBy("shingle").agg(F.max_by("set_id", F.struct("weight", "set_id")).alias("leader"))
