@@ -380,3 +380,83 @@ def table_clone(spark: SparkSession, data_dir: str, namespace: str = "ledgerfram
     for c in counts[1:]:
         result = result.unionByName(c)
     return result
+
+
+def staff_change_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the yearly staff changes in order and publish the staff and archive tables together.
+
+    Everybody gets 10% more; well-paid staff hired before 2020 become 'Senior'; Sales gets another 15% and is 'Promoted';
+    terminated staff are deleted; IT gets 5000 more; inactive staff are archived. All steps look at one row and its
+    department only, so they are computed in one pass. Returns the last salary and status of every row and its outcome.
+    """
+    staff = load(spark, data_dir, "staff")
+    depts = load(spark, data_dir, "departments").select(F.col("dept_id").alias("_dept_id"), F.col("dept_name").alias("_dept"))
+    rows = staff.join(depts, F.col("dept_id") == F.col("_dept_id"), "left").withColumn("_pay", F.round(F.col("salary") * dec("1.10", 3, 2), 2))
+    senior = (F.col("_pay") > 60000) & (F.col("hire_date") < dt.date(2020, 1, 1))
+    sales = is_true(F.col("_dept") == "Sales")
+    rows = rows.withColumns({
+        "status": F.when(sales, "Promoted").when(is_true(senior), "Senior").otherwise(F.col("status")),
+        "_more": F.when(sales, F.round(F.col("_pay") * dec("1.15", 3, 2), 2)).otherwise(F.col("_pay")),
+    })
+    deleted = is_true(F.col("status") == "Terminated")
+    raised = ~deleted & is_true(F.col("_dept") == "IT")
+    rows = rows.withColumns({
+        "_last": F.when(raised, F.col("_more") + 5000).otherwise(F.col("_more")),
+        "outcome": F.when(deleted, "deleted").when(F.col("status") == "Inactive", "archived").otherwise("kept"),
+    })
+    extremes = rows.select(F.explode(F.array(*[F.col(c).cast("decimal(20,2)") for c in ("_pay", "_more", "_last")])).alias("salary"))
+    require_fits(extremes, "salary", "decimal(10,2)")
+    done = rows.withColumn("salary", F.col("_last").cast("decimal(10,2)"))
+    store = TableStore(spark)
+    archived = done.where("outcome = 'archived'").select(*staff.columns)
+    if store.exists("staff_archive"):
+        archived = archived.join(store.read("staff_archive").select("employee_id"), "employee_id", "left_anti").select(*staff.columns)
+    kept = store.stage("staff", done.where("outcome = 'kept'").select(*staff.columns))
+    store.commit({"staff": kept}, {"staff_archive": archived}, run_stamp())
+    return done.select("employee_id", "salary", "status", "outcome")
+
+
+STAFF_CHANGE_RUN_SQL = """
+WITH a AS (SELECT s.* REPLACE (round(s.salary * 1.10, 2) AS salary), d.dept_name FROM staff s LEFT JOIN departments d USING (dept_id)),
+b AS (SELECT * REPLACE (CASE WHEN salary > 60000 AND hire_date < DATE '2020-01-01' THEN 'Senior' ELSE status END AS status) FROM a),
+c AS (
+    SELECT * REPLACE (CASE WHEN dept_name = 'Sales' THEN round(salary * 1.15, 2) ELSE salary END AS salary,
+                      CASE WHEN dept_name = 'Sales' THEN 'Promoted' ELSE status END AS status) FROM b
+)
+SELECT employee_id, CASE WHEN dept_name = 'IT' AND status IS DISTINCT FROM 'Terminated' THEN salary + 5000 ELSE salary END AS salary, status,
+       CASE status WHEN 'Terminated' THEN 'deleted' WHEN 'Inactive' THEN 'archived' ELSE 'kept' END AS outcome
+FROM c
+"""
+
+# The columns of the staff view that takes new rows, and the row inserted when the job runs without a list; the person is invented.
+VIEW_COLUMNS = ("employee_id", "first_name", "last_name", "dept_id", "salary")
+DEFAULT_VIEW_ROWS: tuple[tuple, ...] = ((6, "Alice", "Johnson", 102, "58000.00"),)
+
+
+def view_insert(
+    spark: SparkSession, data_dir: str, new_rows: Sequence[tuple] = DEFAULT_VIEW_ROWS, view_dept: int | None = None
+) -> DataFrame:
+    """Insert staff through a view of a few columns and, with ``view_dept``, of one department; all rows or none.
+
+    Each row's ``reason`` is ``ok``, ``bad_id`` (missing, taken or given twice) or ``outside_view``. Columns that the view hides get their defaults.
+    """
+    staff = load(spark, data_dir, "staff")
+    types = dict(staff.dtypes)
+    texts = [(i, *[None if v is None else str(v) for v in row]) for i, row in enumerate(new_rows, start=1)]
+    raw = spark.createDataFrame(texts, "row_no int, " + ", ".join(f"{c} string" for c in VIEW_COLUMNS))
+    for c in VIEW_COLUMNS:
+        require_fits(raw, c, types[c])
+    given = raw.select("row_no", *[F.col(c).cast(types[c]).alias(c) for c in VIEW_COLUMNS])
+    ids = given.where(F.col("employee_id").isNotNull()).select("employee_id")
+    taken = staff.select("employee_id").join(ids, "employee_id", "left_semi").union(
+        ids.groupBy("employee_id").count().where("count > 1").select("employee_id")
+    ).distinct().select(F.col("employee_id").alias("_taken"))
+    outside = F.lit(False) if view_dept is None else ~is_true(F.col("dept_id") == view_dept)
+    reason = F.when(F.col("employee_id").isNull() | F.col("_taken").isNotNull(), "bad_id").when(outside, "outside_view").otherwise("ok")
+    judged = given.join(taken, F.col("employee_id") == F.col("_taken"), "left").withColumn("reason", reason)
+    inserted = judged.where("reason <> 'ok'").isEmpty()
+    if inserted:
+        hidden = {c: F.lit(STAFF_DEFAULTS.get(c)).cast(t).alias(c) for c, t in types.items() if c not in VIEW_COLUMNS}
+        new = given.select(*VIEW_COLUMNS, *hidden.values())
+        TableStore(spark).write("staff", staff.unionByName(new))
+    return judged.select("row_no", "employee_id", "reason", F.lit(inserted).alias("inserted"))

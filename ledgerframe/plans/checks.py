@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -363,3 +366,76 @@ SELECT DISTINCT rule, employee_id FROM (
         WHERE manager_id IS NOT NULL AND manager_id NOT IN (SELECT employee_id FROM staff WHERE employee_id IS NOT NULL)
 )
 """
+
+
+@dataclass(frozen=True)
+class Constraint:
+    """A rule that the rows of ``table`` must keep.
+
+    ``rule`` is ``not_null``, ``unique`` (the columns together), ``min`` (``value`` is the least allowed), ``one_of`` (``value`` lists
+    the allowed values) or ``exists`` (``value`` is the pair of a table and its column). Only ``not_null`` objects to NULLs.
+    """
+
+    name: str
+    table: str
+    rule: str
+    columns: tuple[str, ...]
+    value: Any = None
+
+    def violations(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The rows that break the rule."""
+        rows = load(spark, data_dir, self.table)
+        if self.rule == "unique":
+            return rows_with_duplicated_key(rows, self.columns)
+        column, *more = self.columns
+        if more:
+            raise ValueError(f"{self.name}: the rule {self.rule} takes one column")
+        if self.rule == "not_null":
+            return rows.where(F.col(column).isNull())
+        if self.rule == "min":
+            return rows.where(F.col(column) < self.value)
+        if self.rule == "one_of":
+            return rows.where(~F.col(column).isin(*self.value))
+        if self.rule == "exists":
+            parent, key = self.value
+            return missing_references(rows, column, load(spark, data_dir, parent), key)
+        raise ValueError(f"{self.name}: unknown rule {self.rule}")
+
+
+BANK_CONSTRAINTS = (
+    Constraint("account_currency", "bank_accounts", "not_null", ("currency",)),
+    Constraint("account_email", "bank_accounts", "unique", ("email",)),
+    Constraint("account_balance", "bank_accounts", "min", ("balance",), 0),
+    Constraint("request_currency", "transfer_requests", "one_of", ("currency",), ("KZT", "USD", "EUR", "RUB", "CNY")),
+    Constraint("request_receiver", "transfer_requests", "exists", ("to_account_number",), ("bank_accounts", "account_number")),
+    Constraint("assignment_once", "assignments", "unique", ("employee_id", "project_id", "assignment_date")),
+)
+
+
+def constraint_audit(spark: SparkSession, data_dir: str, constraints: Sequence[Constraint] = BANK_CONSTRAINTS) -> DataFrame:
+    """Every row that breaks one of the declared constraints, named by the value of its table's first column."""
+    found = []
+    for c in constraints:
+        rows = c.violations(spark, data_dir)
+        first = load(spark, data_dir, c.table).columns[0]
+        found.append(rows.select(
+            F.lit(c.name).alias("constraint_name"), F.lit(c.table).alias("table_name"), F.col(first).cast("string").alias("row_key")
+        ).distinct())
+    return reduce(DataFrame.unionByName, found)
+
+
+CONSTRAINT_AUDIT_SQL = """
+SELECT 'account_currency' AS constraint_name, 'bank_accounts' AS table_name, CAST(account_id AS VARCHAR) AS row_key
+FROM bank_accounts WHERE currency IS NULL
+UNION SELECT 'account_email', 'bank_accounts', CAST(account_id AS VARCHAR)
+FROM bank_accounts WHERE email IN (SELECT email FROM bank_accounts GROUP BY 1 HAVING count(*) > 1)
+UNION SELECT 'account_balance', 'bank_accounts', CAST(account_id AS VARCHAR) FROM bank_accounts WHERE balance < 0
+UNION SELECT 'request_currency', 'transfer_requests', CAST(request_id AS VARCHAR)
+FROM transfer_requests WHERE currency NOT IN ('KZT', 'USD', 'EUR', 'RUB', 'CNY')
+UNION SELECT 'request_receiver', 'transfer_requests', CAST(request_id AS VARCHAR)
+FROM transfer_requests r WHERE to_account_number IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM bank_accounts a WHERE a.account_number = r.to_account_number)
+UNION SELECT 'assignment_once', 'assignments', CAST(assignment_id AS VARCHAR)
+FROM (SELECT *, count(*) OVER (PARTITION BY employee_id, project_id, assignment_date) AS n FROM assignments)
+WHERE n > 1 AND employee_id IS NOT NULL AND project_id IS NOT NULL AND assignment_date IS NOT NULL
+"""

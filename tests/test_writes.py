@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerframe.operators.changes import update
-from ledgerframe.plans import changes, checks, ledger_reports, payroll, transfers, workforce
+from ledgerframe.plans import changelog, changes, checks, ledger_reports, payroll, transfers, workforce
 from ledgerframe.plans.layout import search_json_rows
 from ledgerframe.sources import store
 from ledgerframe.sources.store import TableStore
@@ -168,3 +168,45 @@ def test_department_reports(spark, tmp_path):
     assert summary[1].total_project_budget == 3 * Decimal("325000.01") and summary[2].total_salaries == 0
     tiers = {r.project_id: r.approval_status for r in workforce.high_budget_projects(spark, folder).collect()}
     assert set(tiers) == {1, 2} and tiers[2] == "Critical Review Required" and tiers[1] not in ("Critical Review Required", "Management Approval Needed")
+
+
+def test_rows_inserted_through_a_view_are_all_written_or_none(spark, shared, tmp_path):
+    """The people are made up for the test."""
+    known = {"employee_id": 1, "first_name": "Aigul", "last_name": "Omarova", "dept_id": 102, "salary": Decimal("50000.00")}
+    folder = tables(spark, tmp_path / "in", staff=[known])
+    rows = [(1, "A", "B", 102, "1.00"), (7, "C", "D", 102, "2.00"), (7, "E", "F", 103, "3.00"), (None, "G", "H", 102, None), (8, "I", "J", None, "4.00"), (9, "K", "L", 102, "5.00")]
+    refused = changes.view_insert(spark, folder, rows, view_dept=102).orderBy("row_no").collect()
+    assert [r.reason for r in refused] == ["bad_id", "bad_id", "bad_id", "bad_id", "outside_view", "ok"]
+    assert not any(r.inserted for r in refused) and not shared.exists("staff")
+    assert [tuple(r) for r in changes.view_insert(spark, folder).collect()] == [(1, 6, "ok", True)]
+    stored = {r.employee_id: r for r in shared.read("staff").collect()}
+    assert set(stored) == {1, 6} and stored[6].status == "Active" and stored[6].salary == Decimal("58000.00") and stored[6].email is None
+
+
+def test_staff_changes_publish_kept_and_archived_rows(spark, shared, tmp_path):
+    """The people are made up for the test."""
+    old, new = dt.date(2015, 1, 1), dt.date(2022, 1, 1)
+    staff = [
+        {"employee_id": i, "first_name": "A", "last_name": "B", "dept_id": d, "salary": s and Decimal(s), "hire_date": h, "status": t}
+        for i, d, s, h, t in [
+            (1, 1, "60000.00", old, "Terminated"), (2, 2, "100.05", new, "Terminated"), (3, 1, "100.00", new, "Terminated"),
+            (4, 1, "1000.00", new, "Inactive"), (5, None, None, old, None),
+        ]
+    ]
+    depts = [{"dept_id": 1, "dept_name": "IT"}, {"dept_id": 2, "dept_name": "Sales"}]
+    folder = tables(spark, tmp_path / "in", staff=staff, departments=depts)
+    want = {
+        1: ("71000.00", "Senior", "kept"), 2: ("126.57", "Promoted", "kept"), 3: ("110.00", "Terminated", "deleted"),
+        4: ("6100.00", "Inactive", "archived"), 5: (None, None, "kept"),
+    }
+    for _ in range(2):
+        got = {r.employee_id: (r.salary and str(r.salary), r.status, r.outcome) for r in changes.staff_change_run(spark, folder).collect()}
+        assert got == want
+        assert {r.employee_id for r in shared.read("staff").collect()} == {1, 2, 5}
+        assert [r.employee_id for r in shared.read("staff_archive").collect()] == [4]
+
+
+def test_balance_versions_do_not_depend_on_the_stretch(spark, sf0001):
+    accounts, log = load(spark, sf0001, "bank_accounts"), changelog.statements(load(spark, sf0001, "change_log"))
+    whole, split = (sorted(map(tuple, changelog.balance_versions(accounts, log, n).collect()), key=lambda r: r[:2]) for n in (10**9, 50))
+    assert whole == split and any(version > 2 for _, version, *_ in whole)
