@@ -285,6 +285,11 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
-    """One document of each group of near-duplicates, the one with the smallest id, with all columns of ``docs``."""
-    stay = near_duplicates(docs, similarity).where("doc_id = component_id OR doc_id IS NULL").select(F.col("doc_id").alias("stays")).distinct()
-    return docs.join(written(stay, "staying-documents"), F.col("doc_id").eqNullSafe(F.col("stays")), "left_semi")
+    """One document of each group of near-duplicates, the one with the smallest id, with all columns of ``docs``.
+
+    Rows with a NULL id stay. Rows that share an id stay or go together. The join is with the ids that go: these are few, so Spark
+    need not shuffle the texts unless there are too many of them to broadcast.
+    """
+    gone = near_duplicates(docs, similarity).groupBy("doc_id").agg(F.max(F.col("doc_id") == F.col("component_id")).alias("stays")).where("NOT stays")
+    gone = written(gone.select("doc_id"), "near-copies")
+    return docs.join(gone, docs["doc_id"] == gone["doc_id"], "left_anti")
