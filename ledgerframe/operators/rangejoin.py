@@ -1,11 +1,11 @@
-"""Joins on ``right.pos < left.pos`` without comparing every pair.
-
-A small right side (checked) is broadcast and compared directly. Beyond the
-bound, the right side's positions are cut into blocks at approximate
-quantiles; every right row is keyed by its block, every left row is copied
-once per block that starts before it, and an equi-join on the block id plus
-the residual ``<`` yields exactly the qualifying pairs. The work is the
-output size plus one partial block per left row.
+"""Joins on ``right.pos < left.pos`` as an equi-join, without comparing every pair.
+
+Of two different numbers, the smaller one has a 0 where their highest
+differing bit is and the larger one a 1; all bits above agree. Each right row
+is keyed by every prefix of its position's bits, each left row by the prefixes
+that end in a 1, with that 1 turned to 0. A pair meets on exactly one key, and
+only if the right position is smaller. The work is 64 short rows per input row
+plus the output, whatever the sizes, and Spark picks the join.
 """
 
 from __future__ import annotations
@@ -13,23 +13,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerframe.operators.sizing import has_at_most
+BITS = 64
 
-MAX_BROADCAST_ROWS = 1_000_000
 
+def _ordered_bits(pos: str) -> F.Column:
+    """``pos`` with its sign bit turned over, so that bit order is number order."""
+    return F.col(pos).cast("bigint").bitwiseXOR(F.lit(-(2**63)))
 
-def _block_of(col, edges: list) -> F.Column:
-    """Index of the block holding ``col``: how many edges are at or below it."""
-    return F.size(F.filter(F.array(*[F.lit(e) for e in edges]), lambda e: e <= col))
 
+def join_earlier(left: DataFrame, right: DataFrame, left_pos: str, right_pos: str) -> DataFrame:
+    """All pairs of ``left`` and ``right`` rows with ``right[right_pos] < left[left_pos]``.
 
-def join_earlier(left: DataFrame, right: DataFrame, left_pos: str, right_pos: str, blocks: int = 256) -> DataFrame:
-    """All pairs of ``left`` and ``right`` rows with ``right[right_pos] < left[left_pos]``."""
-    cond = F.col(right_pos) < F.col(left_pos)
-    if has_at_most(right, MAX_BROADCAST_ROWS):
-        return left.join(F.broadcast(right), cond)
-    probs = [i / blocks for i in range(1, blocks)]
-    edges = sorted(set(right.approxQuantile(right_pos, probs, 0.001)))
-    keyed_right = right.withColumn("_block", _block_of(F.col(right_pos), edges))
-    fanned_left = left.withColumn("_block", F.explode(F.sequence(F.lit(0), _block_of(F.col(left_pos), edges))))
-    return fanned_left.join(keyed_right, "_block").where(cond).drop("_block")
+    Positions are whole numbers; rows without one have no partner.
+    """
+    levels = F.sequence(F.lit(0), F.lit(BITS - 1))
+
+    def prefix(bits: F.Column, level: F.Column) -> F.Column:
+        return F.call_function("shiftrightunsigned", bits, level)
+
+    ends_in_one = F.filter(levels, lambda n: prefix(_ordered_bits(left_pos), n).bitwiseAND(F.lit(1)) == 1)
+    keyed_left = left.where(F.col(left_pos).isNotNull()).withColumn(
+        "_key", F.explode(F.transform(ends_in_one, lambda n: F.struct(
+            n.alias("level"), (prefix(_ordered_bits(left_pos), n) - 1).alias("prefix"))))
+    )
+    keyed_right = right.where(F.col(right_pos).isNotNull()).withColumn(
+        "_key", F.explode(F.transform(levels, lambda n: F.struct(
+            n.alias("level"), prefix(_ordered_bits(right_pos), n).alias("prefix"))))
+    )
+    return keyed_left.join(keyed_right, "_key").drop("_key")

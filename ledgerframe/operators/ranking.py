@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerframe.operators.sizing import broadcast_if_small
 from ledgerframe.session import cut_lineage
 
 
@@ -56,7 +55,7 @@ def rank_by_value(
     local = Window.partitionBy("_g", "_pid").orderBy("_k1", "_k2").rowsBetween(Window.unboundedPreceding, -1)
     within = spread.withColumn("_before", F.coalesce(F.sum("_n").over(local), F.lit(0)))
     ranks = within.join(
-        broadcast_if_small(offsets), F.col("_g").eqNullSafe(F.col("_og")) & (F.col("_pid") == F.col("_opid"))
+        offsets, F.col("_g").eqNullSafe(F.col("_og")) & (F.col("_pid") == F.col("_opid"))
     ).select(
         F.col("_g").alias("_rg"), F.col("_v").alias("_rv"),
         (F.col("_off") + F.col("_before") + 1).cast("int").alias(out),

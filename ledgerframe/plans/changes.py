@@ -25,7 +25,6 @@ from ledgerframe.operators.changes import (
     update,
 )
 from ledgerframe.operators.ids import assign_ids
-from ledgerframe.operators.sizing import broadcast_if_small
 from ledgerframe.plans.sql_common import rounded_ratio_sql
 from ledgerframe.session import run_stamp
 from ledgerframe.sources.store import TableStore
@@ -102,9 +101,7 @@ FROM departments d LEFT JOIN m ON m.dept_id = d.dept_id
 def raise_by_dept_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise salaries 10% in departments with budget above 100000, 5% elsewhere."""
     staff = load(spark, data_dir, "staff")
-    budgets = broadcast_if_small(
-        load(spark, data_dir, "departments").select("dept_id", F.col("budget").alias("_budget"))
-    )
+    budgets = load(spark, data_dir, "departments").select("dept_id", F.col("budget").alias("_budget"))
     joined = staff.join(budgets, "dept_id", "left")
     factor = F.when(F.col("_budget") > 100000, dec("1.10", 3, 2)).otherwise(dec("1.05", 3, 2))
     joined = joined.withColumn("factor", factor)

@@ -19,7 +19,6 @@ from ledgerframe.operators.rules import (
     row_violations,
     rows_with_duplicated_key,
 )
-from ledgerframe.operators.sizing import broadcast_if_small
 from ledgerframe.plans.sql_common import LEDGER_CTE
 from ledgerframe.sources.ledger import current_ledger
 from ledgerframe.sources.store import TableStore
@@ -186,7 +185,7 @@ GROUP BY transaction_id HAVING count(*) > 1 OR transaction_id IS NULL
 def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Child rows whose non-NULL reference has no parent, across the workforce tables."""
     staff = load(spark, data_dir, "staff")
-    dept = broadcast_if_small(load(spark, data_dir, "departments"))
+    dept = load(spark, data_dir, "departments")
     projects = load(spark, data_dir, "projects")
     asg = load(spark, data_dir, "assignments")
     checks = [
@@ -303,7 +302,7 @@ def staff_violations(staff: DataFrame, departments: DataFrame, as_of: dt.date) -
     dup_email = rows_with_duplicated_key(staff, ["email"]).select(
         F.lit("email_unique").alias("rule"), "employee_id"
     )
-    fk_dept = missing_references(staff, "dept_id", broadcast_if_small(departments), "dept_id").select(
+    fk_dept = missing_references(staff, "dept_id", departments, "dept_id").select(
         F.lit("fk_dept").alias("rule"), "employee_id"
     )
     fk_manager = missing_references(staff, "manager_id", staff, "employee_id").select(

@@ -40,20 +40,30 @@ def _privileges(privilege) -> F.Column:
 def current_grants(stmts: DataFrame) -> DataFrame:
     """``(grantee, object_name, privilege, via)`` held directly; via is 'owner' or 'grant'."""
     objects = created_objects(stmts)
-    gr = stmts.where(F.col("action").isin("GRANT", "REVOKE") & F.col("privilege").isNotNull())
-    specific = gr.where(F.col("object_name") != SCHEMA_WILDCARD).join(objects, "object_name").where(
-        F.col("created_seq") < F.col("seq")
+    gr = (
+        stmts.where(F.col("action").isin("GRANT", "REVOKE") & F.col("privilege").isNotNull())
+        .withColumn("privilege", F.explode(_privileges(F.col("privilege"))))
+        .select("grantee", "object_name", "seq", "action", "privilege")
     )
-    wildcard = join_earlier(
-        gr.where(F.col("object_name") == SCHEMA_WILDCARD).drop("object_name"), objects, "seq", "created_seq"
+    # Of all schema-wide statements, only the last per grantee and privilege can decide.
+    schema_wide = gr.where(F.col("object_name") == SCHEMA_WILDCARD).groupBy("grantee", "privilege").agg(
+        F.max("seq").alias("seq"), F.max_by("action", "seq").alias("action")
     )
-    cols = ["grantee", "object_name", "seq", "action", "privilege"]
-    expanded = specific.select(*cols).unionByName(wildcard.select(*cols)).withColumn(
-        "privilege", F.explode(_privileges(F.col("privilege")))
+    overruled = schema_wide.select(
+        F.col("grantee").alias("_grantee"), F.col("privilege").alias("_privilege"), F.col("seq").alias("_wide_seq")
     )
-    latest = expanded.groupBy("grantee", "object_name", "privilege").agg(
-        F.max_by("action", "seq").alias("last")
+    specific = (
+        gr.where(F.col("object_name") != SCHEMA_WILDCARD)
+        .join(objects, "object_name")
+        .where(F.col("created_seq") < F.col("seq"))
+        .join(overruled, F.col("grantee").eqNullSafe(F.col("_grantee")) & (F.col("privilege") == F.col("_privilege")), "left")
+        .where(F.col("_wide_seq").isNull() | (F.col("_wide_seq") < F.col("seq")))
     )
+    expanded = join_earlier(schema_wide.where(F.col("action") == "GRANT"), objects, "seq", "created_seq")
+    cols = ["grantee", "object_name", "seq", "action", "privilege"]
+    latest = specific.select(*cols).unionByName(expanded.select(*cols)).groupBy(
+        "grantee", "object_name", "privilege"
+    ).agg(F.max_by("action", "seq").alias("last"))
     granted = latest.where(F.col("last") == "GRANT").select(
         "grantee", "object_name", "privilege", F.lit("grant").alias("via")
     )

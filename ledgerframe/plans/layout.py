@@ -157,7 +157,7 @@ def layout_derived(spark: SparkSession, data_dir: str, addresses: Sequence[str]
         wanted = sample_addresses(accounts)
     else:
         wanted = spark.createDataFrame([(a,) for a in addresses], "address string")
-    wanted = F.broadcast(wanted.distinct().withColumn("_key", F.lower("address")))
+    wanted = wanted.distinct().withColumn("_key", F.lower("address"))
     return stored.join(wanted, stored["email_lower"] == wanted["_key"]).select(
         "address", "account_id", "email"
     )

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import itertools
 import random
 from decimal import Decimal
 
@@ -224,13 +223,13 @@ def test_search_text_matches_substrings_case_sensitively(spark):
     assert got == sorted([("fee", 1), ("Перевод", 1), ("ab", 4)])
 
 
-def test_join_earlier_bucketed_path_equals_direct_comparison(spark, monkeypatch):
-    import ledgerframe.operators.rangejoin as rj
-
-    left = spark.createDataFrame([(i, s) for i, s in enumerate(range(0, 400, 7))], "lid int, seq int")
-    right = spark.createDataFrame([(f"o{i}", c) for i, c in enumerate(range(3, 300, 11))], "obj string, created int")
-    expected = sorted((r.lid, r.obj) for r in left.join(right, F.col("created") < F.col("seq")).collect())
-    monkeypatch.setattr(rj, "MAX_BROADCAST_ROWS", 0)
-    got = sorted((r.lid, r.obj) for r in join_earlier(left, right, "seq", "created", blocks=5).collect())
-    assert got == expected
-    assert list(itertools.islice(got, 1))
+def test_join_earlier_equals_direct_comparison(spark):
+    edges = [None, -(2**63), -5, -1, 0, 1, 2**62, 2**63 - 1]
+    left = [(i, s) for i, s in enumerate([*range(0, 400, 7), *edges])]
+    right = [(f"o{i}", c) for i, c in enumerate([*range(0, 300, 11), *edges])]
+    expected = sorted((i, o) for i, s in left for o, c in right if s is not None and c is not None and c < s)
+    pairs = join_earlier(
+        spark.createDataFrame(left, "lid int, seq bigint"), spark.createDataFrame(right, "obj string, created bigint"),
+        "seq", "created",
+    )
+    assert sorted((r.lid, r.obj) for r in pairs.collect()) == expected
