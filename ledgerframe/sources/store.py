@@ -130,9 +130,14 @@ class TableStore:
     def has_batch(self, table: str, batch: str) -> bool:
         return f"`batch` = '{batch}'" in self._state().get(table, {}).get("slices", {})
 
-    def commit(self, tables: Mapping[str, dict], appends: Mapping[str, DataFrame] | None = None, batch: str = "") -> None:
+    def commit(
+        self, tables: Mapping[str, dict], appends: Mapping[str, DataFrame] | None = None, batch: str = "",
+        show: bool = True,
+    ) -> None:
         """Publish staged ``tables`` and append ``appends`` as one ``batch``, all together or not at all.
 
+        With ``show=False`` the catalog follows at the next :meth:`read` instead of at once.
+
         A batch that a table already has is not appended again, so a job that
         is repeated after a stop, or run twice on the same input, adds its rows once.
         """
@@ -147,8 +152,8 @@ class TableStore:
                 }
         if changes:
             self._record(changes)
-        state = self._state()
-        for table in changes:
+        state = self._state() if show else {}
+        for table in changes if show else ():
             self._show(table, state[table])
 
     def write(
@@ -167,6 +172,18 @@ class TableStore:
         """Stage ``df`` as the partition ``slice_`` of ``table``; pass the result to :meth:`commit`."""
         return {"keep": True, "slices": {slice_: self.stage(f"{table}_slices", df)["path"]}}
 
+    def stage_parts(self, table: str, df: DataFrame, by: str, values: Sequence[int], sort_by: Sequence[str]) -> dict:
+        """Stage ``df`` as the new contents of the partitions ``values`` of ``table``; others stay as they are.
+
+        ``df`` holds no other value of the whole-number column ``by``. A value without rows becomes empty.
+        """
+        staged = self.stage(table, df, [by], sort_by)
+        slices = {f"`{by}` = {v}": f"{staged['path']}/{by}={v}" for v in values}
+        for part in slices.values():
+            folder, fs = self._path(part)
+            fs.mkdirs(folder)
+        return {**staged, "path": f"{self.root}/{table}/parts", "appended": True, "keep": True, "slices": slices}
+
     def append(self, table: str, df: DataFrame, batch: str | None = None) -> DataFrame:
         """Append ``df`` to ``table`` without rewriting earlier rows; see :meth:`commit`."""
         self.commit({}, {table: df}, batch or run_stamp())
@@ -180,5 +197,15 @@ class TableStore:
             self._show(table, entry)
         return self.spark.table(f"{self.namespace}.{table}")
 
+    def read_parts(self, table: str, by: str, values: Sequence[int]) -> DataFrame | None:
+        """Rows of the partitions ``values`` without column ``by``; None if there are none. Opens no other file."""
+        entry = self._state().get(table, {"slices": {}})
+        paths = [entry["slices"][s] for s in (f"`{by}` = {v}" for v in values) if s in entry["slices"]]
+        return self.spark.read.schema(entry["columns"]).parquet(*paths).drop(by) if paths else None
+
+    def published(self, table: str) -> bool:
+        """Whether a commit of this store holds ``table``."""
+        return table in self._state()
+
     def exists(self, table: str) -> bool:
-        return table in self._state() or self.spark.catalog.tableExists(f"{self.namespace}.{table}")
+        return self.published(table) or self.spark.catalog.tableExists(f"{self.namespace}.{table}")
