@@ -23,6 +23,9 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 BASE = U64(0x9E3779B97F4A7C15)
 BYTE_VALUES = mix(np.arange(1, 257, dtype=U64) * BASE)
+#: Byte values and base of a second hash, independent of the first.
+PROOF_BASE = U64(0xD1342543DE82EF95)
+PROOF_VALUES = mix(np.arange(1, 257, dtype=U64) * PROOF_BASE)
 #: ASCII capitals count as their small letters.
 WORD_VALUES = BYTE_VALUES.copy()
 WORD_VALUES[65:91] = BYTE_VALUES[97:123]
@@ -43,11 +46,14 @@ def powers(base: int, n: int) -> np.ndarray:
     return _power_table(base, max(12, (n - 1).bit_length()))[:n]
 
 
-def window_hashes(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """The hash of the ``length`` bytes from each of ``starts``; equal bytes have equal hashes wherever they stand."""
+def window_hashes(data: np.ndarray, starts: np.ndarray, length: int, values: np.ndarray = BYTE_VALUES, base: int = int(BASE)) -> np.ndarray:
+    """The hash of the ``length`` bytes from each of ``starts``; equal bytes have equal hashes wherever they stand.
+
+    Other byte ``values`` and another odd ``base`` give an independent hash.
+    """
     sums = np.zeros(len(data) + 1, U64)
-    np.cumsum(BYTE_VALUES[data] * powers(int(BASE), len(data)), out=sums[1:])
-    return mix((sums[starts + length] - sums[starts]) * powers(pow(int(BASE), -1, 1 << 64), len(data) + 1)[starts])
+    np.cumsum(values[data] * powers(base, len(data)), out=sums[1:])
+    return mix((sums[starts + length] - sums[starts]) * powers(pow(base, -1, 1 << 64), len(data) + 1)[starts])
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

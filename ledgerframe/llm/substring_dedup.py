@@ -11,11 +11,15 @@ cover. A repeated passage therefore contains, at the same place in both
 copies, a covered position whose next ``NAME`` bytes agree. These samples are
 named and compared first, and only suffixes near a sample with a name that
 occurs again are sorted.
+
+The keys that are sorted are short, so that little has to travel, and at times
+two different passages share one. Suffixes with a shared key are therefore only candidates; they are
+compared again by a second, independent hash of 64 bits before anything is cut.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +28,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerframe.llm.common import documents, utf8_bytes, written
-from ledgerframe.llm.exchange import batches_of, joined, pack_keys, part_bounds, part_count, repeated, runs, unpack_keys
-from ledgerframe.llm.hashing import U64, groups, text_bytes, window_hashes
+from ledgerframe.llm.exchange import KEY_BITS, batches_of, joined, pack_keys, part_bounds, part_count, repeated, runs, unpack_keys
+from ledgerframe.llm.hashing import PROOF_BASE, PROOF_VALUES, U64, groups, text_bytes, window_hashes
 
 #: Bytes that have to repeat.
 LENGTH = 200
@@ -193,22 +197,43 @@ def suffix_order(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     return keys[order], order, zone, place[starts] + np.frombuffer(row["starts"], np.uint32)[zone]
 
 
-def _marks(blocks: DataFrame, parts: int) -> DataFrame:
-    """Sort the suffixes bucket by bucket; tell each block which of its suffixes, in their order, occur again."""
+def marked(keys: np.ndarray, marks: list[dict], parts: int) -> np.ndarray:
+    """Which of a block's ascending keys the parts have marked."""
+    sizes = np.diff(part_bounds(keys, parts))
+    return np.concatenate([np.unpackbits(np.frombuffer(m["marks"], np.uint8), count=sizes[m["part"]]) for m in marks]).astype(bool)
+
+
+def candidate_order(row: dict, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The suffixes of a block whose key occurs again, by ascending second hash: the hashes, and each suffix's zone and place in its text."""
+    keys, order, zone, place = suffix_order(row)
+    found = np.sort(order[marked(keys, row["candidates"], parts)])
+    zone, place = zone[found], place[found].astype(np.int64)
+    sizes = np.frombuffer(row["sizes"], np.uint32).astype(np.int64)
+    starts = (np.cumsum(sizes) - sizes - np.frombuffer(row["starts"], np.uint32))[zone] + place
+    proofs = window_hashes(np.frombuffer(row["data"], np.uint8), starts, LENGTH, PROOF_VALUES, int(PROOF_BASE))
+    order = np.argsort(proofs, kind="stable")
+    return proofs[order], zone[order], place[order]
+
+
+def _marks(blocks: DataFrame, parts: int, hashes: Callable[[dict], np.ndarray], width: int) -> DataFrame:
+    """Sort the suffixes bucket by bucket; tell each block which of its suffixes, in their order, occur again.
+
+    ``hashes`` gives the ascending hashes of a block's suffixes, of which ``width`` bytes are compared.
+    """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                keys = suffix_order(row)[0]
+                keys = hashes(row)
                 bounds = part_bounds(keys, parts).tolist()
-                yield from batches_of([(p, row["block"], pack_keys(keys[a:b])) for p, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)) if b > a], KEYS)
+                yield from batches_of([(p, row["block"], pack_keys(keys[a:b], width)) for p, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)) if b > a], KEYS)
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, keys = [], []
         for batch in batches:
             for row in batch.to_pylist():
                 rows.append((row["part"], row["block"]))
-                keys.append(unpack_keys(row["suffix_keys"]))
+                keys.append(unpack_keys(row["suffix_keys"], width))
         ends = np.cumsum([len(k) for k in keys])[:-1].astype(int)
         keys = joined(keys, U64)
         order = np.argsort(keys, kind="stable")
@@ -219,27 +244,31 @@ def _marks(blocks: DataFrame, parts: int) -> DataFrame:
     return blocks.mapInArrow(deal, ddl(KEYS)).repartitionById(parts, "part").mapInArrow(sort, ddl(MARKS))
 
 
-def _spans(blocks: DataFrame, marks: DataFrame, parts: int) -> DataFrame:
+def with_marks(blocks: DataFrame, marks: DataFrame, name: str) -> DataFrame:
+    """The blocks that have marks, with these in a new column in the order of the parts."""
+    return blocks.join(marks.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "marks"))).alias(name)), "block")
+
+
+def _spans(candidates: DataFrame, marks: DataFrame, parts: int) -> DataFrame:
     """Per document, the maximal runs of bytes that repeated passages cover."""
-    gathered = marks.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "marks"))).alias("marked"))
 
     def cover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                keys, order, zone, place = suffix_order(row)
-                sizes = np.diff(part_bounds(keys, parts))
-                again = np.concatenate([np.unpackbits(np.frombuffer(m["marks"], np.uint8), count=sizes[m["part"]]) for m in row["marked"]]).astype(bool)
-                found = np.sort(order[again])
-                if not len(found):
+                proofs, zone, place = candidate_order(row, parts)
+                again = marked(proofs, row["confirmed"], parts)
+                if not again.any():
                     continue
-                doc, at = np.frombuffer(row["owners"], np.uint32)[zone[found]], place[found].astype(np.int64)
-                new = np.ones(len(found), bool)
+                zone, at = zone[again], place[again]
+                order = np.lexsort((at, zone))
+                doc, at = np.frombuffer(row["owners"], np.uint32)[zone[order]], at[order]
+                new = np.ones(len(at), bool)
                 new[1:] = (doc[1:] != doc[:-1]) | (at[1:] > at[:-1] + LENGTH)
                 first = np.flatnonzero(new)
-                last = np.append(first[1:], len(found)) - 1
+                last = np.append(first[1:], len(at)) - 1
                 yield from span_rows(np.frombuffer(row["docs"], U64)[doc[first]], at[first].astype(np.int32), (at[last] + LENGTH).astype(np.int32))
 
-    found = blocks.join(gathered, "block").mapInArrow(cover, "key bigint, lows array<int>, highs array<int>")
+    found = with_marks(candidates, marks, "confirmed").mapInArrow(cover, "key bigint, lows array<int>, highs array<int>")
     return found.dropDuplicates(["key"])
 
 
@@ -261,8 +290,10 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     zones = written(_zones(places, parts), "zones")
     blocks = written(_blocks(docs, zones), "suffix-blocks")
     parts = part_count(docs, blocks.agg(F.sum("suffixes")).first()[0] or 0)
-    marks = written(_marks(blocks, parts), "suffix-marks")
-    spans = written(_spans(blocks, marks, parts), "repeated-spans")
+    marks = written(_marks(blocks, parts, lambda row: suffix_order(row)[0], KEY_BITS // 8), "suffix-marks")
+    candidates = with_marks(blocks, marks, "candidates")
+    confirmed = written(_marks(candidates, parts, lambda row: candidate_order(row, parts)[0], 8), "confirmed-marks")
+    spans = written(_spans(candidates, confirmed, parts), "repeated-spans")
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

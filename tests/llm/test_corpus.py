@@ -15,6 +15,7 @@ from ledgerframe.llm import (
     components,
     embedding_dedup,
     exact_dedup,
+    exchange,
     jaccard_join,
     language,
     masked_lm,
@@ -24,6 +25,7 @@ from ledgerframe.llm import (
     substring_dedup,
 )
 from ledgerframe.llm.common import new_path
+from ledgerframe.llm.hashing import window_hashes
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, kept string, score int"
 
@@ -118,6 +120,17 @@ def test_repeated_passages_equal_brute_force(docs):
         assert len(r.spans) == np.count_nonzero(np.diff(removed.astype(int), prepend=0) == 1)
 
 
+def test_passages_with_equal_short_keys_stay(spark):
+    # Made up so that the two texts differ but agree in the part and the 40 bits that are compared first.
+    rest = " this sentence is the same in both texts, but it is too short to count as a passage of its own; it only brings the two texts near each other, so that their beginnings are compared as well, up "
+    texts = [f"{n:08d}{rest}" for n in (4826446, 9386186)]
+    hashes = np.concatenate([window_hashes(np.frombuffer(t.encode(), np.uint8), np.array([0]), 200) for t in texts])
+    assert len(set(exchange.parts_of(hashes, 8))) == 1 and len(set(hashes & np.uint64((1 << exchange.KEY_BITS) - 1))) == 1
+    rows = [*enumerate(texts), (2, "x" * 250)]
+    kept = {r.doc_id: bytes(r.kept).decode() for r in substring_dedup.remove_repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert kept == {0: texts[0], 1: texts[1], 2: ""}
+
+
 def test_difference_cover():
     assert {(a - b) % substring_dedup.PERIOD for a in substring_dedup.COVER for b in substring_dedup.COVER} == set(range(substring_dedup.PERIOD))
 
