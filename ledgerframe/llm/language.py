@@ -129,7 +129,7 @@ def sample_texts(labelled: DataFrame, snippets: int = 160, length: int = 200) ->
     Documents are picked by hash over the whole table, so the sample's size is
     bounded by these parameters and the number of languages. The most frequent language comes first.
     """
-    usable = labelled.where(F.col("lang").isNotNull() & (F.length(F.trim("text")) > 0))
+    usable = labelled.where((F.col("lang") != UNDETERMINED) & (F.length(F.trim("text")) > 0))
     sizes = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
     if not sizes:
         return {}
@@ -208,7 +208,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_undetermined(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text has a language, with unchanged columns."""
-    samples = sample_texts(docs)
+    """The rows of ``docs`` whose text has letters and so a language, with unchanged columns.
+
+    Without labelled texts to learn from, all languages count as one.
+    """
+    samples = sample_texts(docs) or {"any": b"\0"}
     found, score = free_name(docs, "lang_pred"), free_name(docs, "score")
     return identify(docs, samples, found, score).where(F.col(found) != UNDETERMINED).drop(found, score)

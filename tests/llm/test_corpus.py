@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerframe.llm import (
     components,
@@ -231,6 +232,9 @@ def test_language_of_odd_texts(spark, docs):
     assert language.identify(rows, {}).where("lang_pred <> 'und'").isEmpty()
     kept = language.drop_undetermined(docs)
     assert kept.columns == docs.columns and kept.count() == docs.where(r"text RLIKE '\\p{L}'").count()
+    for label in ("NULL", "'und'"):
+        unlabelled = docs.withColumn("lang", F.expr(f"CAST({label} AS string)"))
+        assert language.drop_undetermined(unlabelled).count() == kept.count() > 0
 
 
 def test_vectors_equal_brute_force(spark):
