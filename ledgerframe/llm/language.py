@@ -142,9 +142,8 @@ def sample_texts(labelled: DataFrame, snippets: int = 160, length: int = 200) ->
     for r in sorted(rows.where("drawn < share").collect(), key=lambda r: (r["lang"], r["drawn"], r["piece"])):
         if len(out.setdefault(r["lang"], [])) < 2 * snippets:
             out[r["lang"]].append(np.append(encode(r["piece"]), np.uint8(0)))
-    # Equal sample sizes, so that no language has more phrases to offer.
-    room = min(sum(map(len, v)) for v in out.values())
-    return {k: np.concatenate(out[k])[: max(room, 2_000)].tobytes() for k in sorted(out, key=lambda k: (-sizes[k], k))}
+    # Samples may differ in size: the entropy estimate allows for the length of each.
+    return {k: np.concatenate(out[k]).tobytes() for k in sorted(out, key=lambda k: (-sizes[k], k))}
 
 
 def identify(docs: DataFrame, samples: dict[str, bytes], prediction: str = "lang_pred", score: str = "score") -> DataFrame:

@@ -225,6 +225,13 @@ def test_language_of_held_out_documents(spark, sf001):
     assert np.mean([r.lang == r.lang_pred for r in held]) > 0.97
 
 
+def test_rare_language_leaves_other_samples_whole(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "lang")
+    rare = spark.createDataFrame([(-1, "Kissa istuu matolla ja katselee lintuja.", "fi")], docs.schema)
+    samples, more = language.sample_texts(docs), language.sample_texts(docs.union(rare))
+    assert more.pop("fi") and more == samples and min(map(len, samples.values())) > 10_000
+
+
 def test_language_of_odd_texts(spark, docs):
     samples = {"xx": language.encode("the cat sat on the mat " * 20).tobytes(), "yy": language.encode("le chat est sur la table " * 20).tobytes()}
     rows = spark.createDataFrame([(1, None, 5), (2, "12 %%", 5), (3, "THE CAT", 5), (4, "la table. " * 5000, 5), (4, "Привет", 5)], "doc_id int, text string, score int")
