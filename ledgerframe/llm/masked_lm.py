@@ -30,8 +30,6 @@ WIDTH = 32
 WINDOW = 2
 #: Stands before, between and after texts, so that no window crosses into another text.
 GAP = CLASSES
-#: Every document trains on one word in so many, others in every round, as in masked-language-model training.
-MASK_EVERY = 8
 BATCH = 2048
 
 SHAPES = {
@@ -138,6 +136,14 @@ def class_runs(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, int]]
         yield classes, np.stack([starts, starts + np.diff(bounds)]), first
 
 
+def masked_words(bounds: np.ndarray, number: int, rounds: int) -> np.ndarray:
+    """Positions of the words that round ``number`` predicts: one in ``rounds`` of every text, so that all rounds together predict each word once."""
+    starts, ends = bounds
+    sizes = ends - starts
+    place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    return (np.repeat(starts, sizes) + place)[place % rounds == number]
+
+
 def class_counts(docs: DataFrame) -> np.ndarray:
     """How often each word class occurs in the whole corpus."""
 
@@ -155,7 +161,7 @@ def class_counts(docs: DataFrame) -> np.ndarray:
 
 
 def train(docs: DataFrame, rounds: int = 2) -> Network:
-    """Train on every document of ``docs``.
+    """Train on every word of every document of ``docs``, each in one of the rounds.
 
     What each task has learned travels as rows of 64 weights, which Spark
     averages; the driver only ever holds one set of weights, whose size is fixed.
@@ -168,9 +174,8 @@ def train(docs: DataFrame, rounds: int = 2) -> Network:
             own, seen = Network.unpack(start), 0
             sums = {k: np.zeros(s, np.float32) for k, s in SHAPES.items()}
             for batch in batches:
-                for classes, _, _ in class_runs(batch.column("text")):
-                    words = np.flatnonzero(classes != GAP)
-                    masked = words[(number * MASK_EVERY // rounds) % max(1, min(MASK_EVERY, len(words))) :: MASK_EVERY]
+                for classes, bounds, _ in class_runs(batch.column("text")):
+                    masked = masked_words(bounds, number, rounds)
                     for at in range(0, len(masked), BATCH):
                         own.train(classes, masked[at : at + BATCH], sums)
                     seen += len(masked)

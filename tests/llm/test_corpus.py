@@ -9,6 +9,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -281,6 +282,14 @@ def test_masked_likelihood_prefers_real_order(spark, sf001, docs):
         assert odd[r.doc_id].n_words == words and (odd[r.doc_id].per_word is None) == (words == 0)
 
 
+def test_rounds_mask_every_word_once():
+    texts = pa.array(["one", None, "two words", "", "now three words", "a text of more words than the others have"] * 3)
+    for classes, bounds, _ in masked_lm.class_runs(texts):
+        for rounds in (1, 2, 5):
+            masked = np.concatenate([masked_lm.masked_words(bounds, k, rounds) for k in range(rounds)])
+            assert sorted(masked) == np.flatnonzero(classes != masked_lm.GAP).tolist()
+
+
 def test_network_probabilities_sum_to_one():
     network = masked_lm.Network.start(np.arange(masked_lm.CLASSES))
     classes = np.array([5, 17, 900])
