@@ -9,6 +9,7 @@ batches.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,18 +31,31 @@ class DigestIndex:
 
     ``path`` is a folder in shared storage; opening the same path again, also
     from a later session, continues the same index. ``buckets`` is fixed when
-    the index is first created.
+    the index is first created and kept in the folder ``<path>-buckets``.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         self.spark = spark
+        self.buckets = self._fixed_buckets(f"{path}-buckets", buckets or shuffle_partitions(spark))
         self.table = "digests_" + "".join(c if c.isalnum() else "_" for c in path.rsplit("/", 1)[-1]).lower()
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS `{self.table}` (digest STRING, keep_id BIGINT) USING parquet "
-            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets or shuffle_partitions(spark)} BUCKETS "
+            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS "
             f"LOCATION '{path}'"
         )
-        self.buckets = buckets or shuffle_partitions(spark)
+
+    def _fixed_buckets(self, path: str, wanted: int) -> int:
+        """The number of buckets stored at ``path``; ``wanted``, which is then stored, for a new index."""
+        try:
+            stored = self.spark.read.schema("buckets int").parquet(path).first()
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            stored = None
+        if stored:
+            return stored.buckets
+        self.spark.range(1).select(F.lit(wanted).alias("buckets")).write.mode("append").parquet(path)
+        return wanted
 
     def read(self) -> DataFrame:
         return self.spark.table(self.table)

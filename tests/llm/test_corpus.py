@@ -153,6 +153,16 @@ def test_exact_copies_within_and_across_batches(spark, docs, odd_docs):
     assert sorted((r.keep_id or 0, r.group_size, r.kept) for r in odd) == [(0, 1, True), (1, 3, False), (1, 3, False), (1, 3, True)]
 
 
+def test_reopened_index_keeps_its_buckets(spark):
+    texts = spark.range(200).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    path = new_path(spark, "digest-index")
+    index = exact_dedup.DigestIndex(spark, path, 8)
+    assert exact_dedup.drop_copies(texts, index).count() == 200
+    # Forgets the table but not its files, as a session without a lasting catalog does.
+    spark.sql(f"DROP TABLE `{index.table}`")
+    assert exact_dedup.drop_copies(texts, exact_dedup.DigestIndex(spark, path, 3)).isEmpty()
+
+
 def test_mix_reaches_target_shares(spark):
     rows = spark.range(20_000).selectExpr("id AS doc_id", "'0123456789' AS text", "CASE WHEN id % 10 < 8 THEN 'big' WHEN id % 10 = 8 THEN 'small' END AS source")
     weights = spark.createDataFrame([("big", 1.0), (None, 3.0), ("absent", 2.0)], "source string, weight double")
