@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache, reduce
 
@@ -34,7 +35,7 @@ END = 1
 #: Pieces that one task packs, on average.
 PART = 16_384
 #: Bytes of text that are tokenized together.
-TEXT_BYTES = 4 << 20
+TEXT_BYTES = 8 << 20
 #: Different words whose ids are kept at hand.
 WORDS_HELD = 500_000
 #: Pieces of a sequence that the search looks at, and emptiest sequences that it fails to empty before it ends.
@@ -60,36 +61,42 @@ class WordTokenizer:
         spelled = ByteLevel(add_prefix_space=False, use_regex=False)
         self.spelling = {c: spelled.pre_tokenize_str(chr(c))[0][0] for c in range(0xC0, 0x100)}
         self.words: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
 
-    def _part(self, part: str) -> bytes:
-        ids = self.parts.get(part)
-        if ids is None:
-            ids = self.parts[part] = np.array([t.id for t in self.model.tokenize(part.translate(self.spelling))], "<u4").tobytes()
-        return ids
+    def _encoded(self, word: str) -> bytes:
+        """The ids of a plain word, put together from those of its parts."""
+        out = []
+        for part in self.PARTS.findall(word.lower()):
+            ids = self.parts.get(part)
+            if ids is None:
+                ids = self.parts[part] = array("I", [t.id for t in self.model.tokenize(part.translate(self.spelling))]).tobytes()
+            out.append(ids)
+        return out[0] if len(out) == 1 else b"".join(out)
 
     def _learn(self, words: list[str]) -> None:
-        """Encode words not seen yet."""
-        for held in (self.words, self.parts):
-            if len(held) > WORDS_HELD:
-                held.clear()
-        new = [w for w in words if w not in self.words]
-        other = []
-        for word in new:
-            if self.PLAIN.fullmatch(word):
-                self.words[word] = b"".join(map(self._part, self.PARTS.findall(word.lower())))
-            else:
-                other.append(word)
+        """Have the ids of all ``words`` at hand; words that have not been used for long are forgotten."""
+        if len(self.words) > WORDS_HELD:
+            self.words, self.before = {}, self.words
+        if len(self.parts) > WORDS_HELD:
+            self.parts = {}
+        known, before, other = self.words, self.before, []
+        for word in words:
+            if word not in known:
+                if word in before:
+                    known[word] = before[word]
+                elif self.PLAIN.fullmatch(word):
+                    known[word] = self._encoded(word)
+                else:
+                    other.append(word)
         for word, encoded in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False), strict=True):
-            self.words[word] = np.array(encoded.ids, "<u4").tobytes()
+            known[word] = array("I", encoded.ids).tobytes()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, each text ended by ``END``, and where each text begins; NULL is an empty text."""
-        split = pc.split_pattern(pc.fill_null(texts, ""), " ")
+        split = pc.split_pattern(pc.ascii_lower(pc.fill_null(texts, "")), " ")
         coded = split.flatten().dictionary_encode()
         words = coded.dictionary.to_pylist()
-        if len(self.words) + len(words) > WORDS_HELD:
-            self.words.clear()
         self._learn(words)
         ids = [self.words[w] for w in words]
         pool = np.frombuffer(b"".join(ids), "<u4")
@@ -97,9 +104,10 @@ class WordTokenizer:
         code = coded.indices.to_numpy()
         sizes = lengths[code]
         ends = np.cumsum(sizes)
-        out = pool[np.arange(ends[-1] if len(ends) else 0) + np.repeat((np.cumsum(lengths) - lengths)[code] - (ends - sizes), sizes)]
+        places = np.repeat((np.cumsum(lengths) - lengths)[code] - (ends - sizes), sizes)
+        places += np.arange(len(places))
         offsets = np.concatenate([[0], ends])[split.offsets.to_numpy() - split.offsets[0].as_py()]
-        return np.insert(out, offsets[1:], END), offsets + np.arange(len(offsets))
+        return np.insert(pool[places], offsets[1:], END), offsets + np.arange(len(offsets))
 
 
 @lru_cache(maxsize=2)
