@@ -40,8 +40,8 @@ SHARED = "part int, sets binary, sizes binary, keys binary, counts binary"
 POSTINGS_ARROW = pa.schema([("part", pa.int32()), *[(n, pa.binary()) for n in ("keys", "owners", "sets", "sizes")]])
 SHARED_ARROW = pa.schema([("part", pa.int32()), *[(n, pa.binary()) for n in ("sets", "sizes", "keys", "counts")]])
 LIVE = "set_id bigint, size bigint, found int, weight double, prefix array<bigint>, shingles binary"
-#: Bytes of a shingle's part number and key.
-WIDTH = 7
+#: Bytes of a shingle's part number and key; there may be more than 65,536 parts.
+WIDTH = 8
 
 
 def set_id(shingles: np.ndarray) -> np.uint64:

@@ -142,7 +142,11 @@ def test_exact_copies_within_and_across_batches(spark, docs, odd_docs):
     by_text = defaultdict(list)
     for r in docs.collect():
         by_text[hashlib.sha256(re.sub(r"[\x20\x09-\x0D]+", " ", r.text or "").encode()).hexdigest()].append(r.doc_id)
-    got = exact_dedup.mark_copies(docs, exact_dedup.DigestIndex(spark, path)).collect()
+    # The first run fails before its result is stored, so it does not count.
+    exact_dedup.mark_copies(docs, exact_dedup.DigestIndex(spark, path))
+    index = exact_dedup.DigestIndex(spark, path)
+    got = exact_dedup.mark_copies(docs, index).collect()
+    index.finish()
     assert sorted(got) == sorted((i, min(ids), len(ids), i == min(ids), digest) for digest, ids in by_text.items() for i in ids)
     again = exact_dedup.mark_copies(docs, exact_dedup.DigestIndex(spark, path))
     assert again.where("kept").isEmpty() and again.count() == len(got)
@@ -153,11 +157,21 @@ def test_exact_copies_within_and_across_batches(spark, docs, odd_docs):
     assert sorted((r.keep_id or 0, r.group_size, r.kept) for r in odd) == [(0, 1, True), (1, 3, False), (1, 3, False), (1, 3, True)]
 
 
+def test_shingles_of_very_many_parts_are_found(spark):
+    """Part numbers above 65,536, as a corpus of a terabyte has."""
+    keys = (np.arange(70_000, 70_008, dtype=np.uint64) << np.uint64(exchange.KEY_BITS)) + np.uint64(5)
+    sets = [(1, 8, keys), (2, 8, np.concatenate([keys[:7], keys[7:] + np.uint64(1)])), (3, 8, keys + np.uint64(1))]
+    live = spark.createDataFrame([(i, n, bytearray(exchange.pack_keys(k, jaccard_join.WIDTH))) for i, n, k in sets], "set_id bigint, size bigint, shingles binary")
+    pairs = spark.createDataFrame([(1, 2), (1, 3), (2, 3)], "a bigint, b bigint")
+    assert sorted(map(tuple, jaccard_join._verified(pairs, live, 75).collect())) == [(1, 2)]
+
+
 def test_reopened_index_keeps_its_buckets(spark):
     texts = spark.range(200).selectExpr("id AS doc_id", "concat('text ', id) AS text")
     path = new_path(spark, "digest-index")
     index = exact_dedup.DigestIndex(spark, path, 8)
     assert exact_dedup.drop_copies(texts, index).count() == 200
+    index.finish()
     # Forgets the table but not its files, as a session without a lasting catalog does.
     spark.sql(f"DROP TABLE `{index.table}`")
     assert exact_dedup.drop_copies(texts, exact_dedup.DigestIndex(spark, path, 3)).isEmpty()
