@@ -2,8 +2,8 @@
 
 Each job computes the new table contents and the changed rows from the
 stored tables, checks that every new value fits its declared type, and only
-then writes a new version of the table through :class:`TableStore`; a failed
-check writes nothing.
+then publishes the table through :class:`TableStore`; a failed
+check writes nothing. Inserts write the new rows alone. Given a store instead of a folder, jobs build on each other.
 """
 
 from __future__ import annotations
@@ -26,7 +26,6 @@ from ledgerframe.operators.changes import (
 )
 from ledgerframe.operators.ids import assign_ids
 from ledgerframe.plans.sql_common import rounded_ratio_sql
-from ledgerframe.session import run_stamp
 from ledgerframe.sources.store import TableStore
 from ledgerframe.sources.tables import SCHEMAS, load
 
@@ -47,7 +46,7 @@ def salary_raise(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise active staff by 10% and return old and new salary of every changed row."""
     staff = load(spark, data_dir, "staff")
     table, changed = _raise(staff, dec("1.10", 3, 2), F.col("status") == "Active")
-    TableStore(spark).write("staff", table)
+    TableStore.of(spark, data_dir).write("staff", table)
     return changed
 
 
@@ -65,7 +64,7 @@ def salary_band_update(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("Junior")
     )
     table = staff.withColumn("pay_band", band)
-    TableStore(spark).write("staff", table)
+    TableStore.of(spark, data_dir).write("staff", table)
     return table.select("employee_id", "salary", "pay_band")
 
 
@@ -87,7 +86,7 @@ def budget_from_avg_salary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     require_fits(result, "new_budget", "decimal(12,2)")
     table = joined.withColumn("budget", new_budget.cast("decimal(12,2)")).select(*dept.columns)
-    TableStore(spark).write("departments", table)
+    TableStore.of(spark, data_dir).write("departments", table)
     return result.withColumn("new_budget", F.col("new_budget").cast("decimal(12,2)"))
 
 
@@ -111,7 +110,7 @@ def raise_by_dept_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     require_fits(result, "new_salary", "decimal(10,2)")
     table = joined.withColumn("salary", new.cast("decimal(10,2)")).select(*staff.columns)
-    TableStore(spark).write("staff", table)
+    TableStore.of(spark, data_dir).write("staff", table)
     return result.withColumn("new_salary", F.col("new_salary").cast("decimal(10,2)"))
 
 
@@ -126,17 +125,17 @@ FROM staff s LEFT JOIN departments d ON d.dept_id = s.dept_id
 def placeholder_accounts(
     accounts: DataFrame, requests: DataFrame, opened_at: dt.datetime
 ) -> DataFrame:
-    """Inactive zero-balance accounts for request account numbers missing from ``accounts``."""
+    """Inactive zero-balance accounts for request account numbers missing from ``accounts``, each with a new id and a new customer."""
     named = requests.select(
         F.explode(F.array("from_account_number", "to_account_number")).alias("account_number")
     ).where(F.col("account_number").isNotNull()).distinct()
     missing = insert_missing(accounts, named, ["account_number"])
-    top = accounts.agg(F.coalesce(F.max("account_id"), F.lit(0))).scalar()
+    top, owner = (F.lit(n or 0) for n in accounts.agg(F.max("account_id"), F.max("customer_id")).first())
     numbered = assign_ids(missing, ["account_number"], out="_n")
     return numbered.select(
         (top + F.col("_n")).alias("account_id"),
         "account_number",
-        F.lit(None).cast("bigint").alias("customer_id"),
+        (owner + F.col("_n")).alias("customer_id"),
         F.lit(0).cast("decimal(20,4)").alias("balance"),
         F.lit("KZT").alias("currency"),
         F.lit(False).alias("is_active"),
@@ -149,13 +148,14 @@ def placeholder_accounts(
 def insert_if_absent(
     spark: SparkSession, data_dir: str, opened_at: dt.datetime = dt.datetime(2025, 1, 1)
 ) -> DataFrame:
-    """Append a placeholder inactive account for every unknown account number in requests."""
+    """Append a placeholder inactive account for every unknown account number in requests; known accounts are not rewritten."""
     accounts = load(spark, data_dir, "bank_accounts")
     new = placeholder_accounts(accounts, load(spark, data_dir, "transfer_requests"), opened_at)
-    stored = TableStore(spark).write("bank_accounts", accounts.unionByName(new))
-    return stored.join(new.select("account_id"), "account_id", "left_semi").select(
-        "account_id", "account_number", "balance", "currency", "is_active"
-    )
+    store = TableStore.of(spark, data_dir)
+    staged = store.stage("bank_accounts", new)
+    inserted = spark.read.schema(new.schema).parquet(staged["path"])
+    store.commit({"bank_accounts": {**staged, "kind": "append"}})
+    return inserted.select("account_id", "account_number", "balance", "currency", "is_active")
 
 
 INSERT_IF_ABSENT_SQL = """
@@ -177,7 +177,7 @@ def delete_terminated_staff(
     kept, deleted = delete(
         staff, (F.col("status") == "Terminated") & (F.col("hire_date") < F.lit(hired_before))
     )
-    TableStore(spark).write("staff", kept)
+    TableStore.of(spark, data_dir).write("staff", kept)
     return deleted.select("employee_id", "first_name", "last_name", "status", "hire_date")
 
 
@@ -195,7 +195,7 @@ def delete_unreferenced_projects(spark: SparkSession, data_dir: str) -> DataFram
     unreferenced = projects.join(refs.where(F.col("project_id").isNotNull()), "project_id", "left_anti")
     deleted = unreferenced.where(null_refs == 0)
     kept = projects.join(deleted.select("project_id"), "project_id", "left_anti")
-    TableStore(spark).write("projects", kept)
+    TableStore.of(spark, data_dir).write("projects", kept)
     return deleted.select("project_id", "project_name", "status")
 
 
@@ -211,7 +211,7 @@ def delete_in_subquery(spark: SparkSession, data_dir: str) -> DataFrame:
     gone = load(spark, data_dir, "staff").where(F.col("status") == "Terminated").select("employee_id")
     deleted = asg.join(gone, "employee_id", "left_semi")
     kept = asg.join(gone, "employee_id", "left_anti")
-    TableStore(spark).write("assignments", kept)
+    TableStore.of(spark, data_dir).write("assignments", kept)
     return deleted.select("assignment_id", "employee_id", "project_id")
 
 
@@ -222,17 +222,11 @@ WHERE employee_id IN (SELECT employee_id FROM staff WHERE status = 'Terminated')
 
 
 def archive_closed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Move inactive accounts into the archive; both tables change in one commit.
-
-    Accounts that the archive already holds are not archived again.
-    """
+    """Move inactive accounts into the archive; both tables change together."""
     accounts = load(spark, data_dir, "bank_accounts")
     kept, archived = delete(accounts, F.col("is_active") == F.lit(False))
-    store = TableStore(spark)
-    fresh = archived
-    if store.exists("accounts_archive"):
-        fresh = archived.join(store.read("accounts_archive").select("account_id"), "account_id", "left_anti").select(*archived.columns)
-    store.commit({"bank_accounts": store.stage("bank_accounts", kept)}, {"accounts_archive": fresh}, run_stamp())
+    store = TableStore.of(spark, data_dir)
+    store.commit({"bank_accounts": store.stage("bank_accounts", kept)}, {"accounts_archive": archived})
     return archived
 
 
@@ -279,7 +273,7 @@ def insert_staff_returning(
     new = typed.withColumn("employee_id", top + F.col("row_no"))
     for c in set(types) - set(STAFF_INSERTABLE) - {"employee_id"}:
         new = new.withColumn(c, F.lit(None).cast(types[c]))
-    TableStore(spark).write("staff", staff.unionByName(new.select(*staff.columns)))
+    TableStore.of(spark, data_dir).append("staff", new.select(*staff.columns))
     return new.select(
         "row_no", "employee_id", full_name().alias("full_name"), "salary", "status"
     )
@@ -291,7 +285,7 @@ def view_write_through(
     """Raise salaries through the single-department view; the staff table takes the change."""
     staff = load(spark, data_dir, "staff")
     table, changed = _raise(staff, dec(factor, 3, 2), F.col("dept_id") == dept_id)
-    TableStore(spark).write("staff", table)
+    TableStore.of(spark, data_dir).write("staff", table)
     return changed
 
 
@@ -317,7 +311,7 @@ def add_column_default(spark: SparkSession, data_dir: str) -> DataFrame:
     table = staff.withColumns(
         {"middle_name": F.lit(None).cast("string"), "employment_type": F.lit("FULL_TIME")}
     )
-    stored = TableStore(spark).write("staff", table)
+    stored = TableStore.of(spark, data_dir).write("staff", table)
     return stored.select("employee_id", "middle_name", "employment_type")
 
 
@@ -342,7 +336,7 @@ def typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     checked = staff.withColumn("failed_column", failed)
     loaded = checked.where(F.col("failed_column").isNull()).withColumns(fitted).drop("failed_column")
     rejected = checked.where(F.col("failed_column").isNotNull())
-    TableStore(spark).write_all({"staff_typed": (loaded, ()), "staff_rejects": (rejected, ())})
+    TableStore.of(spark, data_dir).write_all({"staff_typed": (loaded, ()), "staff_rejects": (rejected, ())})
     return checked.select(
         "employee_id",
         F.when(F.col("failed_column").isNull(), "loaded").otherwise("rejected").alias("status"),
@@ -365,9 +359,9 @@ FROM c
 """
 
 
-def table_clone(spark: SparkSession, data_dir: str, namespace: str = "ledgerframe_clone") -> DataFrame:
-    """Copy every bank table into ``namespace`` and report the copies' row counts."""
-    store = TableStore(spark, namespace)
+def table_clone(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Copy every bank table into a new store, at ``root`` if given, and report the copies' row counts."""
+    store = TableStore(spark, root=root)
     copies = store.write_all({name: (load(spark, data_dir, name), ()) for name in SCHEMAS})
     counts = [
         df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
@@ -404,12 +398,10 @@ def staff_change_run(spark: SparkSession, data_dir: str) -> DataFrame:
     extremes = rows.select(F.explode(F.array(*[F.col(c).cast("decimal(20,2)") for c in ("_pay", "_more", "_last")])).alias("salary"))
     require_fits(extremes, "salary", "decimal(10,2)")
     done = rows.withColumn("salary", F.col("_last").cast("decimal(10,2)"))
-    store = TableStore(spark)
+    store = TableStore.of(spark, data_dir)
     archived = done.where("outcome = 'archived'").select(*staff.columns)
-    if store.exists("staff_archive"):
-        archived = archived.join(store.read("staff_archive").select("employee_id"), "employee_id", "left_anti").select(*staff.columns)
     kept = store.stage("staff", done.where("outcome = 'kept'").select(*staff.columns))
-    store.commit({"staff": kept}, {"staff_archive": archived}, run_stamp())
+    store.commit({"staff": kept}, {"staff_archive": archived})
     return done.select("employee_id", "salary", "status", "outcome")
 
 
@@ -455,5 +447,5 @@ def view_insert(
     if inserted:
         hidden = {c: F.lit(STAFF_DEFAULTS.get(c)).cast(t).alias(c) for c, t in types.items() if c not in VIEW_COLUMNS}
         new = given.select(*VIEW_COLUMNS, *hidden.values())
-        TableStore(spark).write("staff", staff.unionByName(new))
+        TableStore.of(spark, data_dir).append("staff", new.select(*staff.columns))
     return judged.select("row_no", "employee_id", "reason", F.lit(inserted).alias("inserted"))

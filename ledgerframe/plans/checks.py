@@ -230,7 +230,7 @@ def delete_restrict(spark: SparkSession, data_dir: str, status: str = "Cancelled
     )
     if blocking.isEmpty():
         kept, _ = delete(projects, F.col("status") == status)
-        TableStore(spark).write("projects", kept)
+        TableStore.of(spark, data_dir).write("projects", kept)
     return blocking
 
 
@@ -270,7 +270,7 @@ def cascade_delete_run(spark: SparkSession, data_dir: str, dept_ids: Sequence[in
     )
     if not orphans.isEmpty():
         raise RuntimeError("cascade would leave assignments of deleted projects")
-    TableStore(spark).write_all({name: (kept, ()) for name, (kept, _) in plan.items()})
+    TableStore.of(spark, data_dir).write_all({name: (kept, ()) for name, (kept, _) in plan.items()})
     parts = [gone.select(F.lit(name).alias("table_name"), "row_id") for name, (_, gone) in plan.items()]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
@@ -341,7 +341,7 @@ def integrity_enforce(
     """Check a staff batch against all rules of the staff table before writing it."""
     return enforce_staff(
         spark, load(spark, data_dir, "staff"), load(spark, data_dir, "departments"), as_of, mode,
-        TableStore(spark),
+        TableStore.of(spark, data_dir),
     )
 
 

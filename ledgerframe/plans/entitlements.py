@@ -128,7 +128,7 @@ def entitlement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     stmts = acl_statements(load(spark, data_dir, "acl_events"))
     grants = current_grants(stmts)
     closure = role_memberships(stmts, reject_cycles=True)
-    tables = TableStore(spark).write_all(
+    tables = TableStore.of(spark, data_dir).write_all(
         {
             "grants_current": (grants, ()),
             "role_closure": (closure, ()),

@@ -1,8 +1,8 @@
 """Ledger ingestion: the clean current-version table, slice rebuilds, ids and retyping.
 
 The clean ledger is written partitioned by ``event_date`` so that date
-filters prune whole folders. Rebuilding one date writes that slice to a new
-folder and repoints the partition in the catalog: other dates are not
+filters prune whole folders. Rebuilding one date writes only that partition, of
+the clean table and of the quarantine: other dates are not
 touched, and readers see either the old or the new slice, never a mix.
 """
 
@@ -32,7 +32,7 @@ def ingest(spark: SparkSession, raw: DataFrame, store: TableStore) -> DataFrame:
         clean, quarantine = split_clean(current)
         store.commit({
             CLEAN_TABLE: store.stage(CLEAN_TABLE, clean, ["event_date"], ["transaction_id"]),
-            QUARANTINE_TABLE: store.stage(QUARANTINE_TABLE, quarantine),
+            QUARANTINE_TABLE: store.stage(QUARANTINE_TABLE, quarantine, ["event_date"], ["transaction_id"]),
         })
     finally:
         current.unpersist()
@@ -41,7 +41,7 @@ def ingest(spark: SparkSession, raw: DataFrame, store: TableStore) -> DataFrame:
 
 def ledger_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load raw deliveries, keep current versions, quarantine invalid ones, write the clean ledger."""
-    return ingest(spark, load(spark, data_dir, "ledger_txns"), TableStore(spark))
+    return ingest(spark, load(spark, data_dir, "ledger_txns"), TableStore.of(spark, data_dir))
 
 
 LEDGER_INGEST_SQL = "WITH" + CLEAN_CTE + "\nSELECT * FROM clean"
@@ -55,17 +55,19 @@ def rebuild_slice(spark: SparkSession, raw: DataFrame, day: dt.date, store: Tabl
     """
     ids = raw.where(F.to_date("transaction_date") == F.lit(day)).select("transaction_id").distinct()
     candidates = raw.join(ids, "transaction_id", "left_semi")
-    clean, _ = split_clean(current_versions(candidates))
-    slice_ = clean.where(F.col("event_date") == F.lit(day))
-    if not store.exists(CLEAN_TABLE):
+    rebuilt = [rows.where(F.col("event_date") == F.lit(day)) for rows in split_clean(current_versions(candidates))]
+    if not store.published(CLEAN_TABLE):
         ingest(spark, raw, store)
-    store.commit({CLEAN_TABLE: store.replace_slice(CLEAN_TABLE, f"event_date = DATE '{day}'", slice_.drop("event_date"))})
+    store.commit({
+        table: store.stage_parts(table, rows, "event_date", [day], ["transaction_id"])
+        for table, rows in zip((CLEAN_TABLE, QUARANTINE_TABLE), rebuilt, strict=True)
+    })
     return store.read(CLEAN_TABLE).where(F.col("event_date") == F.lit(day)).select(*CLEAN_COLUMNS)
 
 
 def replace_where(spark: SparkSession, data_dir: str, day: dt.date = dt.date(2024, 6, 28)) -> DataFrame:
     """Rebuild the clean ledger's ``day`` partition from the raw deliveries."""
-    return rebuild_slice(spark, load(spark, data_dir, "ledger_txns"), day, TableStore(spark))
+    return rebuild_slice(spark, load(spark, data_dir, "ledger_txns"), day, TableStore.of(spark, data_dir))
 
 
 REPLACE_WHERE_SQL = "WITH" + CLEAN_CTE + "\nSELECT * FROM clean WHERE event_date = DATE '2024-06-28'"
@@ -94,7 +96,7 @@ def change_column_type(spark: SparkSession, data_dir: str, type_: str = "decimal
         fits.alias("fits"),
     )
     if report.where(~F.col("fits")).isEmpty():
-        TableStore(spark).write(
+        TableStore.of(spark, data_dir).write(
             CLEAN_TABLE, clean.withColumn("amount", rounded.cast(type_)), partition_by=["event_date"],
             sort_by=["transaction_id"],
         )
@@ -124,11 +126,11 @@ def refresh_dept_summary(spark: SparkSession, data_dir: str, store: TableStore)
 
 def read_dept_summary(store: TableStore) -> DataFrame:
     """The stored summary as of its last refresh; fails before the first one."""
-    if not store.exists("dept_summary"):
+    if not store.published("dept_summary"):
         raise NotMaterializedError("dept_summary has not been refreshed yet")
     return store.read("dept_summary")
 
 
 def dept_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Materialize the department summary by full recomputation and return the stored rows."""
-    return refresh_dept_summary(spark, data_dir, TableStore(spark))
+    return refresh_dept_summary(spark, data_dir, TableStore.of(spark, data_dir))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerframe.plans.sql_common import CLEAN_CTE
 from ledgerframe.sources.ledger import clean_ledger
+from ledgerframe.session import run_stamp, work_root
 from ledgerframe.sources.store import TableStore
 from ledgerframe.sources.tables import load
 
@@ -42,7 +43,7 @@ def layout_clustered(spark: SparkSession, data_dir: str, t1: dt.datetime = T1, t
     if t1 > t2:
         raise ValueError("t1 must not be after t2")
     stored = write_clustered(
-        TableStore(spark), "ledger_by_time", clean_ledger(spark, data_dir), ["transaction_date"], _files(spark)
+        TableStore.of(spark, data_dir), "ledger_by_time", clean_ledger(spark, data_dir), ["transaction_date"], _files(spark)
     )
     return stored.where(F.col("transaction_date").between(F.lit(t1), F.lit(t2))).select(
         "transaction_id", "from_account_number", "amount", "transaction_date"
@@ -80,7 +81,7 @@ def layout_composite(
     """
     clean = clean_ledger(spark, data_dir)
     stored = write_clustered(
-        TableStore(spark), "ledger_by_sender", clean, ["from_account_number", "transaction_date"], _files(spark)
+        TableStore.of(spark, data_dir), "ledger_by_sender", clean, ["from_account_number", "transaction_date"], _files(spark)
     )
     who = F.lit(account if account is not None else busiest_sender(stored))
     return stored.where(
@@ -99,30 +100,22 @@ WHERE from_account_number = (SELECT from_account_number FROM top)
 """
 
 
-def write_bucketed(store: TableStore, table: str, df: DataFrame, col: str, buckets: int) -> DataFrame:
-    """Store ``df`` hash-bucketed and sorted on ``col`` as a catalog table in a new folder."""
-    path = f"{store.root}/{table}/v={_stamp()}"
-    spark = df.sparkSession
-    spark.sql(f"DROP TABLE IF EXISTS {store.qualified(table)}")
+def write_bucketed(spark: SparkSession, table: str, df: DataFrame, col: str, buckets: int) -> DataFrame:
+    """Store ``df`` hash-bucketed and sorted on ``col`` as a new catalog table, named ``table`` and the time."""
+    stamp = run_stamp()
+    name = f"{table}_{stamp.replace('-', '_').lower()}"
     (
-        df.write.format("parquet").option("path", path).bucketBy(buckets, col).sortBy(col)
-        .saveAsTable(f"{store.namespace}.{table}")
+        df.write.format("parquet").option("path", f"{work_root(spark)}/tables/{table}/{stamp}")
+        .bucketBy(buckets, col).sortBy(col).saveAsTable(name)
     )
-    return store.read(table)
-
-
-def _stamp() -> str:
-    from ledgerframe.session import run_stamp
-
-    return run_stamp()
+    return spark.table(name)
 
 
 def layout_bucketed(spark: SparkSession, data_dir: str, buckets: int | None = None) -> DataFrame:
     """Bucket accounts and the clean ledger by account number; join them without a shuffle."""
     n = buckets or _files(spark)
-    store = TableStore(spark)
-    accounts = write_bucketed(store, "accounts_bucketed", load(spark, data_dir, "bank_accounts"), "account_number", n)
-    ledger = write_bucketed(store, "ledger_bucketed", clean_ledger(spark, data_dir), "from_account_number", n)
+    accounts = write_bucketed(spark, "accounts_bucketed", load(spark, data_dir, "bank_accounts"), "account_number", n)
+    ledger = write_bucketed(spark, "ledger_bucketed", clean_ledger(spark, data_dir), "from_account_number", n)
     # A merge join over the co-bucketed tables reads matching buckets side by side: no exchange.
     joined = ledger.hint("merge").join(accounts, ledger["from_account_number"] == accounts["account_number"])
     return joined.select(
@@ -150,7 +143,7 @@ def sample_addresses(accounts: DataFrame, n: int = 5) -> DataFrame:
 def layout_derived(spark: SparkSession, data_dir: str, addresses: Sequence[str] | None = None) -> DataFrame:
     """Store accounts with a lower-cased email column, sorted by it; look up addresses case-insensitively."""
     accounts = load(spark, data_dir, "bank_accounts")
-    stored = TableStore(spark).write(
+    stored = TableStore.of(spark, data_dir).write(
         "accounts_by_email", accounts.withColumn("email_lower", F.lower("email")), sort_by=["email_lower"]
     )
     if addresses is None:
@@ -173,7 +166,7 @@ SELECT w.address, a.account_id, a.email FROM bank_accounts a JOIN w ON lower(a.e
 def layout_hot_subset(spark: SparkSession, data_dir: str, large: int = 5_000_000) -> DataFrame:
     """Split the clean ledger by a large-amount flag and read the large slice."""
     clean = clean_ledger(spark, data_dir).withColumn("is_large", F.col("amount") > F.lit(large))
-    stored = TableStore(spark).write(
+    stored = TableStore.of(spark, data_dir).write(
         "ledger_by_size", clean, partition_by=["is_large"],
         sort_by=["from_account_number", "to_account_number", "transaction_date"],
     )

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from ledgerframe.sources.tables import load
 
+#: Ledger ids that payroll gives out start here, so no other job gives them out too.
+PAYROLL_IDS, SINGLE_PAYMENT_IDS = 1 << 60, 2 << 60
+
 CLEAN_COLUMNS = [
     "transaction_id", "from_account_number", "to_account_number", "amount", "currency",
     "transaction_date", "created_at", "transaction_type", "transaction_status", "description",
@@ -40,6 +43,11 @@ def current_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_versions(load(spark, data_dir, "ledger_txns"))
 
 
+def last_plain_id(ledger: DataFrame) -> int:
+    """The largest transaction id that payroll has not given out; 0 for an empty ledger."""
+    return ledger.where(F.col("transaction_id") < PAYROLL_IDS).agg(F.max("transaction_id")).first()[0] or 0
+
+
 def invalid_reason() -> Column:
     """Why a current version may not enter the clean ledger, or NULL if it may."""
     return (

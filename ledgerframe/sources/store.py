@@ -1,211 +1,158 @@
-"""A versioned table store on shared storage.
-
-Data is first written to new folders that no reader looks at. A commit then
-makes any number of tables and appended batches visible together: it adds one
-small file to ``<root>/_commits`` that names the folders of every table. Folders of jobs that
-stopped half-way are never named, so they are never read, and no earlier version is deleted.
-
-The catalog follows the last commit. If a job stops between the commit and the
-catalog's update, the next reader brings the catalog up to date.
+"""The tables that jobs publish, and the state from which later jobs go on.
+
+Every run writes its rows with Spark's Parquet writer into a partition ``run_id``
+of the table's own. When all its tables are written, the run adds one row for each of them
+to ``finished_runs``, a Parquet table too, in a single file. Readers
+take only runs listed there, so all tables of a run appear together and an
+unfinished run is never seen. A run adds rows to a table, replaces
+it, or replaces some of its partitions; nothing is overwritten or deleted.
+
+A store that is opened on a folder of source tables starts with these. Jobs take such a store in place
+of the folder: they then read what earlier jobs have published and publish there themselves.
+Jobs that change the same table are to run one after another.
 """
 
 from __future__ import annotations
 
-import hashlib
-import json
 from collections.abc import Mapping, Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerframe.session import run_stamp, work_root
+from ledgerframe.sources.tables import SCHEMAS, load
 
-
-def fingerprint(df: DataFrame) -> str:
-    """A name for the contents of ``df``, whatever the order of its rows."""
-    row = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]).cast("decimal(38,0)")
-    n, total = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(row), F.lit(0))).first()
-    return hashlib.sha256(f"{n}:{total}".encode()).hexdigest()[:20]
+FINISHED = "number bigint, run_id string, table_name string, columns string, kind string, part string, batch string"
 
 
 class TableStore:
-    """Write DataFrames as Parquet versions and publish them under a namespace."""
+    """Published tables under ``root``, on top of the source tables in the folder ``base``.
 
-    def __init__(self, spark: SparkSession, namespace: str = "ledgerframe", root: str | None = None):
+    Opening the same ``root`` again, also from another session, continues the same tables; by default a new store is made in the shared folder.
+    """
+
+    def __init__(self, spark: SparkSession, base: str | None = None, root: str | None = None):
         self.spark = spark
-        self.namespace = namespace
-        self.root = (root or work_root(spark) + "/tables").rstrip("/") + f"/{namespace}"
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
-
-    def qualified(self, table: str) -> str:
-        return f"`{self.namespace}`.`{table}`"
-
-    # ------------------------------------------------------------ commits
-
-    def _path(self, path: str):
-        p = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-
-    def _last_commit(self) -> int:
-        folder, fs = self._path(f"{self.root}/_commits")
-        if not fs.exists(folder):
-            return 0
-        names = [s.getPath().getName() for s in fs.listStatus(folder)]
-        return max((int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit()), default=0)
-
-    def _state(self, number: int | None = None) -> dict[str, dict]:
-        """The folders of every table as of a commit, by default the last one."""
-        number = self._last_commit() if number is None else number
-        if not number:
-            return {}
-        text = self.spark.read.text(f"{self.root}/_commits/{number:09d}.json", wholetext=True).first()[0]
-        return json.loads(text)
-
-    def _record(self, changes: Mapping[str, dict]) -> None:
-        """Add a commit with ``changes``; starts over if another job has committed meanwhile."""
-        while True:
-            number = self._last_commit()
-            state = self._state(number)
-            for table, change in changes.items():
-                kept = state.get(table, {}).get("slices", {}) if change.get("keep") else {}
-                entry = {**state.get(table, {}), **change} if change.get("keep") else dict(change)
-                entry["slices"] = {**kept, **change.get("slices", {})}
-                state[table] = {k: v for k, v in entry.items() if k != "keep"}
-            draft, fs = self._path(f"{self.root}/_commits/.draft-{run_stamp()}")
-            out = fs.create(draft, False)
-            out.write(bytearray(json.dumps(state).encode()))
-            out.close()
-            final, _ = self._path(f"{self.root}/_commits/{number + 1:09d}.json")
-            if not fs.exists(final) and fs.rename(draft, final):
-                return
-
-    def _show(self, table: str, entry: dict) -> None:
-        """Let the catalog table show what the commit says."""
-        name = self.qualified(table)
-        mark = hashlib.sha256(json.dumps(entry, sort_keys=True).encode()).hexdigest()
-        if self.spark.catalog.tableExists(f"{self.namespace}.{table}"):
-            shown = {r["key"]: r["value"] for r in self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
-            if shown.get("committed") == mark:
-                return
-        parts = entry["partitions"]
-        clause = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in parts)})" if parts else ""
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.sql(
-            f"CREATE TABLE {name} ({entry['columns']}) USING parquet{clause} LOCATION '{entry['path']}' "
-            f"TBLPROPERTIES ('committed' = '{mark}')"
-        )
-        if parts and not entry["appended"]:
-            self.spark.catalog.recoverPartitions(f"{self.namespace}.{table}")
-        for spec, path in entry["slices"].items():
-            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({spec}) LOCATION '{path}'")
-            self.spark.sql(f"ALTER TABLE {name} PARTITION ({spec}) SET LOCATION '{path}'")
-        self.spark.catalog.refreshTable(f"{self.namespace}.{table}")
+        self.base = base
+        self.root = (root or f"{work_root(spark)}/tables/{run_stamp()}").rstrip("/")
+
+    @classmethod
+    def of(cls, spark: SparkSession, data: str | TableStore) -> TableStore:
+        """``data`` itself if it is a store, else a new store on that folder."""
+        return data if isinstance(data, TableStore) else cls(spark, data)
+
+    # ------------------------------------------------------------ finished runs
+
+    def _finished(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(FINISHED).parquet(f"{self.root}/finished_runs")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+
+    def _runs(self, table: str) -> list[Row]:
+        """The runs that make up ``table``, in order: the last one that replaced it and what came later."""
+        finished = self._finished()
+        if finished is None:
+            return []
+        runs = finished.where(F.col("table_name") == table).orderBy("number", "run_id").collect()
+        whole = [i for i, run in enumerate(runs) if run.kind == "replace"]
+        return runs[whole[-1] :] if whole else runs
+
+    def published(self, table: str) -> bool:
+        """Whether a finished run has written ``table``."""
+        return bool(self._runs(table))
+
+    def has_batch(self, table: str, batch: str) -> bool:
+        """Whether ``table`` already has the rows that a run added under this name."""
+        return any(run.batch == batch for run in self._runs(table))
 
     # ------------------------------------------------------------ writing
 
-    def stage(
-        self, table: str, df: DataFrame, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
-    ) -> dict:
-        """Write ``df`` to a new folder, not visible until :meth:`commit` gets the returned entry.
+    def stage(self, table: str, df: DataFrame, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> dict[str, Any]:
+        """Write ``df`` as a run of ``table``, to be seen once :meth:`commit` gets the returned entry.
 
         A partitioned table with ``sort_by`` is first range-partitioned on its
         partition columns plus ``sort_by``: each task then writes a few partition values
         instead of every task writing a small file for every value, and a hot
         value is still split across tasks by the secondary keys.
         """
-        path = f"{self.root}/{table}/v={run_stamp()}"
+        run = run_stamp()
+        path = f"{self.root}/{table}/run_id={run}"
         if partition_by and sort_by:
             n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
             df = df.repartitionByRange(n, *partition_by, *sort_by)
         if sort_by:
             df = df.sortWithinPartitions(*partition_by, *sort_by)
-        writer = df.write.mode("errorifexists").format("parquet")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.save(path)
-        fields = [f for f in df.schema.fields if f.name not in partition_by] + [df.schema[c] for c in partition_by]
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
-        return {"path": path, "columns": columns, "partitions": list(partition_by), "appended": False}
+        writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+        writer.parquet(path)
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+        return {"run_id": run, "table_name": table, "columns": columns, "kind": "replace", "parts": [None], "path": path}
 
-    def has_batch(self, table: str, batch: str) -> bool:
-        return f"`batch` = '{batch}'" in self._state().get(table, {}).get("slices", {})
+    def stage_parts(self, table: str, df: DataFrame, by: str, values: Sequence, sort_by: Sequence[str] = ()) -> dict[str, Any]:
+        """Write ``df`` as the new contents of those partitions of ``table`` where column ``by`` has one of ``values``.
 
-    def commit(
-        self, tables: Mapping[str, dict], appends: Mapping[str, DataFrame] | None = None, batch: str = "",
-        show: bool = True,
-    ) -> None:
-        """Publish staged ``tables`` and append ``appends`` as one ``batch``, all together or not at all.
+        ``df`` holds no other value; a value without rows becomes empty.
+        """
+        return {**self.stage(table, df, [by], sort_by), "kind": "part", "parts": [f"{by}={value}" for value in values]}
 
-        With ``show=False`` the catalog follows at the next :meth:`read` instead of at once.
+    def commit(self, tables: Mapping[str, dict[str, Any]], appends: Mapping[str, DataFrame] | None = None, batch: str | None = None) -> None:
+        """Publish staged ``tables`` and add the rows of ``appends`` to theirs, all together or not at all.
 
-        A batch that a table already has is not appended again, so a job that
-        is repeated after a stop, or run twice on the same input, adds its rows once.
+        Rows that a table already has from the same ``batch`` are not added again.
         """
-        changes = dict(tables)
+        entries = list(tables.values())
         for table, df in (appends or {}).items():
-            if not self.has_batch(table, batch):
-                staged = self.stage(table, df)
-                changes[table] = {
-                    "path": f"{self.root}/{table}/batches", "columns": staged["columns"] + ", `batch` string",
-                    "partitions": ["batch"], "appended": True, "keep": True,
-                    "slices": {f"`batch` = '{batch}'": staged["path"]},
-                }
-        if changes:
-            self._record(changes)
-        state = self._state() if show else {}
-        for table in changes if show else ():
-            self._show(table, state[table])
-
-    def write(
-        self, table: str, df: DataFrame, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
-    ) -> DataFrame:
+            if batch is None or not self.has_batch(table, batch):
+                entries.append({**self.stage(table, df), "kind": "append", "batch": batch})
+        if not entries:
+            return
+        finished = self._finished()
+        number = 1 + (finished.agg(F.max("number")).first()[0] or 0) if finished is not None else 1
+        rows = [(number, e["run_id"], e["table_name"], e["columns"], e["kind"], part, e.get("batch")) for e in entries for part in e["parts"]]
+        self.spark.createDataFrame(rows, FINISHED).coalesce(1).write.mode("append").parquet(f"{self.root}/finished_runs")
+
+    def write(self, table: str, df: DataFrame, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> DataFrame:
         """Write and publish one table; return it as read back from storage."""
         self.commit({table: self.stage(table, df, partition_by, sort_by)})
         return self.read(table)
 
-    def write_all(self, tables: dict[str, tuple[DataFrame, Sequence[str]]]) -> dict[str, DataFrame]:
-        """Write several tables and publish them in one commit."""
+    def write_all(self, tables: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> dict[str, DataFrame]:
+        """Write several tables and publish them together."""
         self.commit({name: self.stage(name, df, parts) for name, (df, parts) in tables.items()})
         return {name: self.read(name) for name in tables}
 
-    def replace_slice(self, table: str, slice_: str, df: DataFrame) -> dict:
-        """Stage ``df`` as the partition ``slice_`` of ``table``; pass the result to :meth:`commit`."""
-        return {"keep": True, "slices": {slice_: self.stage(f"{table}_slices", df)["path"]}}
-
-    def stage_parts(self, table: str, df: DataFrame, by: str, values: Sequence[int], sort_by: Sequence[str]) -> dict:
-        """Stage ``df`` as the new contents of the partitions ``values`` of ``table``; others stay as they are.
-
-        ``df`` holds no other value of the whole-number column ``by``. A value without rows becomes empty.
-        """
-        staged = self.stage(table, df, [by], sort_by)
-        slices = {f"`{by}` = {v}": f"{staged['path']}/{by}={v}" for v in values}
-        for part in slices.values():
-            folder, fs = self._path(part)
-            fs.mkdirs(folder)
-        return {**staged, "path": f"{self.root}/{table}/parts", "appended": True, "keep": True, "slices": slices}
-
-    def append(self, table: str, df: DataFrame, batch: str | None = None) -> DataFrame:
-        """Append ``df`` to ``table`` without rewriting earlier rows; see :meth:`commit`."""
-        self.commit({}, {table: df}, batch or run_stamp())
-        return self.read(table)
+    def append(self, table: str, df: DataFrame, batch: str | None = None) -> None:
+        """Add the rows of ``df`` to ``table``, one without partitions of its own; nothing else is written."""
+        self.commit({}, {table: df}, batch)
 
     # ------------------------------------------------------------ reading
 
     def read(self, table: str) -> DataFrame:
-        entry = self._state().get(table)
-        if entry:
-            self._show(table, entry)
-        return self.spark.table(f"{self.namespace}.{table}")
-
-    def read_parts(self, table: str, by: str, values: Sequence[int]) -> DataFrame | None:
-        """Rows of the partitions ``values`` without column ``by``; None if there are none. Opens no other file."""
-        entry = self._state().get(table, {"slices": {}})
-        paths = [entry["slices"][s] for s in (f"`{by}` = {v}" for v in values) if s in entry["slices"]]
-        return self.spark.read.schema(entry["columns"]).parquet(*paths).drop(by) if paths else None
-
-    def published(self, table: str) -> bool:
-        """Whether a commit of this store holds ``table``."""
-        return table in self._state()
-
-    def exists(self, table: str) -> bool:
-        return self.published(table) or self.spark.catalog.tableExists(f"{self.namespace}.{table}")
+        """``table`` as it stands: its source rows, if no run has replaced them, and those of its finished runs."""
+        runs = self._runs(table)
+        if not runs:
+            if self.base is None:
+                raise LookupError(f"no finished run has written {table}")
+            return load(self.spark, self.base, table)
+        # Runs have added to a source table; other tables have no rows but those of runs.
+        source = load(self.spark, self.base, table) if self.base and table in SCHEMAS and runs[0].kind != "replace" else None
+        order = lambda run: (run.number, run.run_id)
+        last = {run.part: order(run) for run in runs if run.part is not None}
+        hidden = {run.run_id: [part for part, at in last.items() if at > order(run)] for run in runs}
+        wanted = list(dict.fromkeys(run.run_id for run in runs if run.part not in hidden[run.run_id]))
+        rows = (
+            self.spark.read.schema(f"{runs[-1].columns}, run_id string").option("basePath", f"{self.root}/{table}")
+            .parquet(*[f"{self.root}/{table}/run_id={run_id}" for run_id in wanted])
+        )
+        for run_id in wanted:
+            if hidden[run_id]:
+                # Only partition columns, so Spark skips the files.
+                by = hidden[run_id][0].split("=", 1)[0]
+                values = [part.split("=", 1)[1] for part in hidden[run_id]]
+                rows = rows.where(~F.coalesce((F.col("run_id") == run_id) & F.col(by).cast("string").isin(values), F.lit(False)))
+        rows = rows.drop("run_id")
+        return rows if source is None else source.unionByName(rows)

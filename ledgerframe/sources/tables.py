@@ -7,8 +7,13 @@ results downstream.
 
 from __future__ import annotations
 
+from typing import TYPE_CHECKING
+
 from pyspark.sql import DataFrame, SparkSession
 
+if TYPE_CHECKING:
+    from ledgerframe.sources.store import TableStore
+
 SCHEMAS: dict[str, str] = {
     "bank_accounts": (
         "account_id bigint, account_number string, customer_id bigint, balance decimal(20,4), "
@@ -65,9 +70,12 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table from ``data_dir`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+def load(spark: SparkSession, data_dir: str | TableStore, name: str) -> DataFrame:
+    """One table with its declared schema if it has one, from a folder or as earlier jobs have left it in a store."""
+    if not isinstance(data_dir, str):
+        return data_dir.read(name)
+    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    return reader.parquet(table_path(data_dir, name))
 
 
 def load_all(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

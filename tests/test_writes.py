@@ -4,28 +4,19 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import shutil
+import random
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerframe.operators.changes import update
-from ledgerframe.plans import changelog, changes, checks, ledger_reports, payroll, transfers, workforce
+from ledgerframe.plans import changelog, changes, checks, cycle, ledger_reports, payroll, referential, trail, transfers, workforce
 from ledgerframe.plans.layout import search_json_rows
-from ledgerframe.sources import store
 from ledgerframe.sources.store import TableStore
 from ledgerframe.sources.tables import SCHEMAS, load
-from ledgerframe.streaming.jobs import payroll_stream_run
-
-
-@pytest.fixture
-def shared(spark, tmp_path, monkeypatch):
-    """A table store in a folder of its own, so that each test starts without tables."""
-    monkeypatch.setattr(store, "work_root", lambda spark: str(tmp_path / "shared"))
-    for table in spark.catalog.listTables("ledgerframe") if spark.catalog.databaseExists("ledgerframe") else []:
-        spark.sql(f"DROP TABLE ledgerframe.`{table.name}`")
-    return TableStore(spark)
+from ledgerframe.streaming.jobs import payroll_stream_run, stream_tables
+from ledgerframe.streaming.sink import EpochSink
 
 
 def tables(spark, folder, **rows) -> str:
@@ -37,102 +28,214 @@ def tables(spark, folder, **rows) -> str:
     return str(folder)
 
 
-def test_stop_between_two_tables_publishes_neither(spark, shared, monkeypatch):
-    old = spark.range(3)
-    shared.write_all({"one": (old, ()), "two": (old, ())})
+@pytest.fixture
+def books(spark, sf0001):
+    """A new store on the smallest source tables."""
+    return TableStore(spark, sf0001)
+
+
+def ids(df, column=None) -> list:
+    return sorted((r[0] for r in df.select(column or df.columns[0]).collect()), key=lambda i: (i is not None, i))
+
+
+def test_an_unfinished_run_is_not_seen(spark, tmp_path, monkeypatch):
+    store = TableStore(spark, root=str(tmp_path / "store"))
+    store.write_all({"one": (spark.range(3), ()), "two": (spark.range(3), ())})
     stage = TableStore.stage
 
     def stop(self, table, df, *rest):
+        staged = stage(self, table, df, *rest)
         if table == "two":
             raise RuntimeError("stopped")
-        return stage(self, table, df, *rest)
+        return staged
 
     monkeypatch.setattr(TableStore, "stage", stop)
     with pytest.raises(RuntimeError):
-        shared.write_all({"one": (spark.range(9), ()), "two": (spark.range(9), ())})
-    assert (shared.read("one").count(), shared.read("two").count()) == (3, 3)
-
-
-def test_stop_after_the_commit_still_shows_both_tables(spark, shared, monkeypatch):
-    shared.write_all({"one": (spark.range(3), ()), "two": (spark.range(3), ())})
-    show = TableStore._show
-
-    def stop(self, table, entry):
-        raise RuntimeError("stopped")
-
-    monkeypatch.setattr(TableStore, "_show", stop)
+        store.write_all({"one": (spark.range(9), ()), "two": (spark.range(9), ())})
     with pytest.raises(RuntimeError):
-        shared.write_all({"one": (spark.range(9), ()), "two": (spark.range(9), ())})
-    monkeypatch.setattr(TableStore, "_show", show)
-    assert (TableStore(spark).read("one").count(), TableStore(spark).read("two").count()) == (9, 9)
+        store.append("two", spark.range(9))
+    again = TableStore(spark, root=str(tmp_path / "store"))
+    assert (again.read("one").count(), again.read("two").count()) == (3, 3)
 
 
-def test_batches_are_appended_once(spark, shared):
-    for batch in ("a", "b", "a"):
-        shared.append("log", spark.range(5), batch)
-    assert shared.read("log").count() == 10
-    spark.sql("DROP TABLE ledgerframe.log")
-    assert TableStore(spark).read("log").count() == 10
+def test_an_append_writes_only_the_new_rows(spark, sf0001, tmp_path):
+    store = TableStore(spark, sf0001, str(tmp_path / "store"))
+    before = store.read("staff")
+    changes.insert_staff_returning(spark, store)
+    written = spark.read.parquet(f"{tmp_path}/store/staff")
+    assert written.count() == 3 and store.read("staff").count() == before.count() + 3
+    assert store.read("staff").schema == before.schema
 
 
-def test_cascade_writes_all_three_tables(spark, shared, tmp_path):
+def test_batches_are_appended_once(spark, tmp_path):
+    store = TableStore(spark, root=str(tmp_path / "store"))
+    for batch in ("a", "b", "a"):
+        store.append("log", spark.range(5), batch)
+    assert store.read("log").count() == 10
+    store.write("log", spark.range(2))
+    store.append("log", spark.range(1))
+    assert ids(store.read("log")) == [0, 0, 1]
+    with pytest.raises(LookupError):
+        store.read("none")
+
+
+def test_partitions_are_replaced_alone(spark, tmp_path):
+    store = TableStore(spark, root=str(tmp_path / "store"))
+    rows = lambda *pairs: spark.createDataFrame(list(pairs), "n int, day int")
+    store.write("t", rows((1, 1), (2, 2), (3, 3), (4, None)), ["day"])
+    for new, days in ((rows((20, 2), (21, 2)), [2]), (rows((30, 3)), [2, 3]), (rows((31, 3), (10, 1)), [1, 3])):
+        store.commit({"t": store.stage_parts("t", new, "day", days)})
+    assert sorted((r.n, r.day) for r in store.read("t").collect()) == [(4, None), (10, 1), (31, 3)]
+    store.commit({"t": {**store.stage("t", rows((5, 5)), ["day"]), "kind": "append"}})
+    assert ids(store.read("t"), "n") == [4, 5, 10, 31]
+
+
+def test_changes_build_on_each_other(spark, sf001):
+    books = TableStore(spark, sf001)
+    old = {r.employee_id: r.salary for r in load(spark, sf001, "staff").where("status = 'Active'").collect()}
+    changes.salary_raise(spark, books)
+    gone = ids(changes.delete_terminated_staff(spark, books))
+    staff = {r.employee_id: r for r in books.read("staff").collect()}
+    assert gone and not staff.keys() & set(gone)
+    assert all(staff[i].salary == (s and (s * Decimal("1.10")).quantize(Decimal("0.01"), "ROUND_HALF_UP")) for i, s in old.items())
+    changes.delete_in_subquery(spark, books)
+    assert books.read("assignments").join(books.read("staff").where("status = 'Terminated'"), "employee_id").isEmpty()
+
+
+def test_cascade_writes_all_three_tables(spark, tmp_path):
     folder = tables(
         spark, tmp_path / "data",
         departments=[{"dept_id": 101, "dept_name": "A"}, {"dept_id": 109, "dept_name": "B"}],
         projects=[{"project_id": 1, "dept_id": 101}, {"project_id": 2, "dept_id": 109}, {"project_id": 3}],
         assignments=[{"assignment_id": i, "project_id": p} for i, p in enumerate([1, 1, 2, 3, None])],
     )
-    checks.cascade_delete_run(spark, folder)
-    left = [sorted(r[0] for r in shared.read(t).select(c).collect()) for t, c in (("departments", "dept_id"), ("projects", "project_id"), ("assignments", "assignment_id"))]
-    assert left == [[109], [2, 3], [2, 3, 4]]
-
-
-def test_archive_moves_accounts_once(spark, shared, sf0001):
-    for _ in range(2):
-        changes.archive_closed_accounts(spark, sf0001)
-    archived = shared.read("accounts_archive")
-    assert archived.count() == archived.select("account_id").distinct().count()
-    assert archived.count() + shared.read("bank_accounts").count() == load(spark, sf0001, "bank_accounts").count()
-
-
-def test_transfers_conserve_money_and_append_once(spark, shared, sf001):
-    for _ in range(2):
-        decided = transfers.transfer_run(spark, sf001)
-    accepted = decided.where("status = 'accepted'").count()
-    for table, key in (("ledger_appends", "transaction_id"), ("audit_appends", "record_id")):
-        rows = shared.read(table)
-        assert rows.count() == accepted == rows.select(key).distinct().count()
-    known = load(spark, sf001, "bank_accounts").select("account_number", F.col("balance").alias("before"))
-    both = shared.read("bank_accounts").join(known, "account_number").where("before IS NOT NULL")
-    posted = transfers.transfer_post(spark, sf001).where("balance IS NOT NULL").agg(F.sum("closing_balance")).first()[0]
-    assert both.agg(F.sum("balance")).first()[0] == posted
-
-
-def test_payroll_rows_are_appended_once(spark, shared, sf0001):
-    for _ in range(3):
-        payroll.payroll_run(spark, sf0001)
-    ledger = shared.read("payroll_ledger")
-    assert 0 < ledger.count() == ledger.select("transaction_id").distinct().count()
-    assert ledger.count() == payroll.batch_process(spark, sf0001).where("status = 'SUCCESS'").count()
-
-
-def test_two_payroll_streams_over_different_data(spark, shared, tmp_path, sf0001):
-    """The second stream writes its own rows, also where a stopped attempt has left a folder behind."""
-    whole = load(spark, sf0001, "payroll_batches")
+    store = TableStore(spark, folder)
+    checks.cascade_delete_run(spark, store)
+    assert [ids(store.read(t)) for t in ("departments", "projects", "assignments")] == [[109], [2, 3], [2, 3, 4]]
+
+
+def test_archive_and_missing_accounts_are_done_once(spark, books, sf0001):
+    changes.archive_closed_accounts(spark, books)
+    assert changes.archive_closed_accounts(spark, books).isEmpty()
+    archived, accounts = books.read("accounts_archive"), load(spark, sf0001, "bank_accounts")
+    assert archived.count() + books.read("bank_accounts").count() == accounts.count()
+    assert not changes.insert_if_absent(spark, books).isEmpty()
+    assert changes.insert_if_absent(spark, books).isEmpty()
+    now = books.read("bank_accounts")
+    assert now.where("customer_id IS NULL OR opened_at IS NULL").isEmpty()
+    assert now.count() == now.select("account_id").distinct().count()
+
+
+def test_balances_follow_from_the_ledger_after_two_runs(spark, sf0001, tmp_path):
+    """The requests come in two deliveries; payroll runs in between, in both ways."""
+    store = None
     for half in (0, 1):
         folder = tmp_path / f"half{half}"
         os.makedirs(folder)
         for name in SCHEMAS:
-            if name != "payroll_batches":
-                source = f"{sf0001}/{name}.parquet"
-                (shutil.copytree if os.path.isdir(source) else shutil.copyfile)(source, f"{folder}/{name}.parquet")
-        whole.where(F.col("batch_id") % 2 == half).coalesce(1).write.parquet(f"{folder}/payroll_batches.parquet")
-        os.makedirs(f"{shared.root}/payroll_ledger/v=stopped/_temporary")
-        os.rename(f"{shared.root}/payroll_ledger/v=stopped", f"{shared.root}/payroll_ledger/v=stopped{half}")
-        payroll_stream_run(spark, str(folder))
-    streamed = shared.read("payroll_ledger").drop("batch")
-    want = payroll.batch_process(spark, sf0001).where("status = 'SUCCESS'").select("transaction_id")
-    assert sorted(streamed.select("transaction_id").collect()) == sorted(want.collect())
+            if name != "transfer_requests":
+                os.symlink(f"{sf0001}/{name}.parquet", f"{folder}/{name}.parquet")
+        load(spark, sf0001, "transfer_requests").where(F.col("request_id") % 2 == half).write.parquet(f"{folder}/transfer_requests.parquet")
+        store = TableStore(spark, str(folder), str(tmp_path / "books"))
+        assert transfers.transfer_run(spark, store).count() > 0
+        assert transfers.transfer_run(spark, store).isEmpty()
+        payroll.payroll_run(spark, store)
+        payroll.payroll_individual_run(spark, store)
+    source = load(spark, sf0001, "ledger_txns")
+    added = store.read("ledger_txns").join(source.select("transaction_id"), "transaction_id", "left_anti")
+    assert added.count() == store.read("ledger_txns").count() - source.count() == added.select("transaction_id").distinct().count()
+    decided = store.read("transfer_decisions").where("status = 'accepted'").collect()
+    moved: dict = {}
+    for r in decided:
+        moved[r.from_account_number] = moved.get(r.from_account_number, 0) - r.amount_kzt
+        moved[r.to_account_number] = moved.get(r.to_account_number, 0) + r.amount_kzt
+    before = {r.account_number: r.balance for r in load(spark, sf0001, "bank_accounts").collect()}
+    after = {r.account_number: r.balance for r in store.read("bank_accounts").collect()}
+    assert after == {k: b if b is None else b + moved.get(k, 0) for k, b in before.items()}
+    audit = store.read("audit_trail")
+    assert audit.count() == load(spark, sf0001, "audit_trail").count() + len(decided) == audit.select("audit_id").distinct().count()
+    assert added.where("transaction_type = 'transfer'").count() == len(decided)
+
+
+def test_payroll_stream_books_what_the_batch_job_books(spark, sf0001):
+    sink = EpochSink(spark, job="payroll-test")
+    payroll_stream_run(spark, sf0001, sink, max_files=1)
+    payroll_stream_run(spark, sf0001, sink, max_files=1)
+    want = payroll.batch_process(spark, sf0001).where("status = 'SUCCESS'")
+    assert ids(stream_tables(sink).read("ledger_txns")) == ids(want, "transaction_id")
+
+
+def test_monthly_cycle(spark, books, sf0001):
+    """Each month against plain arithmetic on the balances that the month before has left."""
+    got = {(r.kind, r.item_id): r for r in cycle.bank_cycle_run(spark, books).collect()}
+    requests = {r.request_id: r for r in load(spark, sf0001, "transfer_requests").collect()}
+    amounts = {r.request_id: r.amount_kzt for r in books.read("transfer_decisions").collect()}
+    batches = {r.batch_id: r for r in load(spark, sf0001, "payroll_batches").collect()}
+    balances = {r.account_number: r.balance for r in load(spark, sf0001, "bank_accounts").collect()}
+    assert len(got) == len(requests) + len(batches)
+    for month in sorted({r.month for r in got.values()}):
+        rows = [r for r in got.values() if r.month == month]
+        moves = [requests[r.item_id] for r in rows if r.kind == "transfer"]
+        assert all((m.requested_at.year, m.requested_at.month) == (month.year, month.month) for m in moves)
+        assert all(got["transfer", m.request_id].found_balance == balances.get(m.from_account_number) for m in moves)
+        for m in moves:
+            if got["transfer", m.request_id].outcome == "ok":
+                for account, sign in ((m.from_account_number, -1), (m.to_account_number, 1)):
+                    if balances[account] is not None:
+                        balances[account] += sign * amounts[m.request_id]
+        assert all(r.found_balance == balances.get(batches[r.item_id].company_account_number) for r in rows if r.kind == "payroll")
+    assert {r.account_number: r.balance for r in books.read("bank_accounts").collect()} == balances
+    ledger = books.read("ledger_txns").count() - load(spark, sf0001, "ledger_txns").count()
+    paid = books.read("payroll_outcomes").agg(F.sum("successful_count")).first()[0]
+    assert ledger == paid + sum(r.outcome == "ok" for r in got.values())
+
+
+def test_deletes_spread_over_three_levels_and_stop_at_restricting_keys(spark, tmp_path):
+    """Departments > staff > staff (their manager) and assignments; projects restrict."""
+    folder = tables(
+        spark, tmp_path / "data",
+        departments=[{"dept_id": d, "dept_name": "A"} for d in (1, 2, 3)],
+        staff=[{"employee_id": e, "dept_id": d, "manager_id": m} for e, d, m in [(10, 1, None), (11, 2, 10), (12, 2, 11), (13, 3, 13), (14, None, None)]],
+        projects=[{"project_id": 5, "dept_id": 2}, {"project_id": 6, "dept_id": 3}],
+        assignments=[{"assignment_id": a, "employee_id": e, "project_id": p} for a, e, p in [(1, 12, 5), (1, 14, 6), (2, None, 5), (3, 13, 6)]],
+    )
+    key = referential.ForeignKey
+    keys = (
+        key("staff", "dept_id", "departments", "cascade"), key("staff", "manager_id", "staff", "cascade"), key("assignments", "employee_id", "staff", "cascade"),
+        key("projects", "dept_id", "departments"), key("assignments", "project_id", "projects"),
+    )
+    store = TableStore(spark, folder)
+    run = lambda where: sorted(map(tuple, referential.referential_delete_run(spark, store, keys, where).collect()))
+    staff = [("staff", e, "delete", 1) for e in (10, 11, 12)]
+    assert run({"departments": "dept_id = 1"}) == [("assignments", 1, "delete", 1), ("departments", 1, "delete", 1), *staff]
+    assert ids(store.read("staff")) == [13, 14] and ids(store.read("assignments")) == [1, 2, 3]
+    assert run({"departments": "dept_id = 3", "projects": "project_id = 5"}) == [
+        ("assignments", 2, "block", 1), ("assignments", 3, "delete", 1), ("departments", 3, "delete", 1),
+        ("projects", 5, "delete", 1), ("projects", 6, "block", 1), ("staff", 13, "delete", 1),
+    ]
+    assert ids(store.read("departments")) == [2, 3] and ids(store.read("staff")) == [13, 14]
+    assert run({}) == []
+
+
+def test_money_trail_follows_circles_and_ties(spark):
+    """Against a search that looks at every pair, on made-up payments among few accounts."""
+    rng = random.Random(3)
+    start = dt.datetime(2024, 1, 1)
+    rows = [
+        (i, rng.choice("abcdefgh") if rng.random() < 0.95 else None, rng.choice("abcdefgh") if rng.random() < 0.9 else None, None, start + dt.timedelta(hours=rng.randrange(0, 900)))
+        for i in range(400)
+    ] + [(1000, "x", "y", None, start), (1001, "y", "z", None, start + dt.timedelta(hours=5)), (1002, "y", "z", None, start), (1003, "z", "z", None, start + dt.timedelta(hours=10, microseconds=1))]
+    flagged = {1000, 3, 77}
+    for window in (24, 5):
+        want, front, hops = dict.fromkeys(flagged, 0), [r for r in rows if r[0] in flagged], 0
+        while front:
+            hops += 1
+            front = [t for t in rows if t[0] not in want and any(p[2] is not None and p[2] == t[1] and dt.timedelta(0) < t[4] - p[4] <= dt.timedelta(hours=window) for p in front)]
+            want.update((t[0], hops) for t in front)
+        df = spark.createDataFrame(rows, "transaction_id bigint, from_account_number string, to_account_number string, amount decimal(20,4), transaction_date timestamp_ntz")
+        is_flagged = F.col("transaction_id").isin(*flagged)
+        got = {r.transaction_id: r.hops for r in trail.money_trail(df.where(~is_flagged), df.where(is_flagged), window).collect()}
+        assert got == want and (window == 5 or max(got.values()) > 2)
 
 
 def test_updates_round_into_whole_numbers(spark):
@@ -170,20 +273,21 @@ def test_department_reports(spark, tmp_path):
     assert set(tiers) == {1, 2} and tiers[2] == "Critical Review Required" and tiers[1] not in ("Critical Review Required", "Management Approval Needed")
 
 
-def test_rows_inserted_through_a_view_are_all_written_or_none(spark, shared, tmp_path):
+def test_rows_inserted_through_a_view_are_all_written_or_none(spark, tmp_path):
     """The people are made up for the test."""
     known = {"employee_id": 1, "first_name": "Aigul", "last_name": "Omarova", "dept_id": 102, "salary": Decimal("50000.00")}
     folder = tables(spark, tmp_path / "in", staff=[known])
     rows = [(1, "A", "B", 102, "1.00"), (7, "C", "D", 102, "2.00"), (7, "E", "F", 103, "3.00"), (None, "G", "H", 102, None), (8, "I", "J", None, "4.00"), (9, "K", "L", 102, "5.00")]
-    refused = changes.view_insert(spark, folder, rows, view_dept=102).orderBy("row_no").collect()
+    store = TableStore(spark, folder)
+    refused = changes.view_insert(spark, store, rows, view_dept=102).orderBy("row_no").collect()
     assert [r.reason for r in refused] == ["bad_id", "bad_id", "bad_id", "bad_id", "outside_view", "ok"]
-    assert not any(r.inserted for r in refused) and not shared.exists("staff")
-    assert [tuple(r) for r in changes.view_insert(spark, folder).collect()] == [(1, 6, "ok", True)]
-    stored = {r.employee_id: r for r in shared.read("staff").collect()}
+    assert not any(r.inserted for r in refused) and not store.published("staff")
+    assert [tuple(r) for r in changes.view_insert(spark, store).collect()] == [(1, 6, "ok", True)]
+    stored = {r.employee_id: r for r in store.read("staff").collect()}
     assert set(stored) == {1, 6} and stored[6].status == "Active" and stored[6].salary == Decimal("58000.00") and stored[6].email is None
 
 
-def test_staff_changes_publish_kept_and_archived_rows(spark, shared, tmp_path):
+def test_staff_changes_publish_kept_and_archived_rows(spark, tmp_path):
     """The people are made up for the test."""
     old, new = dt.date(2015, 1, 1), dt.date(2022, 1, 1)
     staff = [
@@ -199,11 +303,10 @@ def test_staff_changes_publish_kept_and_archived_rows(spark, shared, tmp_path):
         1: ("71000.00", "Senior", "kept"), 2: ("126.57", "Promoted", "kept"), 3: ("110.00", "Terminated", "deleted"),
         4: ("6100.00", "Inactive", "archived"), 5: (None, None, "kept"),
     }
-    for _ in range(2):
-        got = {r.employee_id: (r.salary and str(r.salary), r.status, r.outcome) for r in changes.staff_change_run(spark, folder).collect()}
-        assert got == want
-        assert {r.employee_id for r in shared.read("staff").collect()} == {1, 2, 5}
-        assert [r.employee_id for r in shared.read("staff_archive").collect()] == [4]
+    store = TableStore(spark, folder)
+    got = {r.employee_id: (r.salary and str(r.salary), r.status, r.outcome) for r in changes.staff_change_run(spark, store).collect()}
+    assert got == want
+    assert ids(store.read("staff")) == [1, 2, 5] and ids(store.read("staff_archive")) == [4]
 
 
 def test_balance_versions_do_not_depend_on_the_stretch(spark, sf0001):
