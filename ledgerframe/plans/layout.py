@@ -212,35 +212,34 @@ SELECT t.term, c.transaction_id FROM clean c JOIN terms t ON contains(c.descript
 DEFAULT_QUERY = '{"meta": {"channel": "api"}}'
 
 _NUMERIC_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE", "DECIMAL")
+_EXACT = "decimal(38,10)"
 
 
-def _path(prefix: str, key: str) -> str:
-    return prefix + "['" + key.replace("\\", "\\\\").replace("'", "\\'") + "']"
+def _equals_number(node: Column, want: int | float | Decimal) -> Column:
+    """Whether a JSON number has the value ``want``: as a double and, where both are small enough for it, as a decimal too."""
+    value = Decimal(str(want))
+    exact = F.lit(value).cast(_EXACT) if value.adjusted() < 28 and value.as_tuple().exponent > -30 else F.lit(None).cast(_EXACT)
+    found = F.try_variant_get(node, "$", _EXACT)
+    return (F.try_variant_get(node, "$", "double") == F.lit(float(value))) & (found.isNull() | exact.isNull() | (found == exact))
 
 
-def json_contains(v: Column, query: dict, prefix: str = "$") -> Column:
-    """Condition: variant ``v`` holds every pair of ``query`` (nested objects by containment)."""
+def json_contains(v: Column, query: dict) -> Column:
+    """Condition: the object ``v``, a variant, holds every pair of ``query`` (nested objects by containment)."""
+    members = F.try_variant_get(v, "$", "map<string,variant>")
     cond = F.lit(True)
     for key, want in query.items():
-        path = _path(prefix, key)
-        node = F.try_variant_get(v, path, "variant")
+        node = F.try_element_at(members, F.lit(key))
         kind = F.schema_of_variant(node)
         if want is None:
             test = F.is_variant_null(node)
         elif isinstance(want, bool):
-            test = (kind == "BOOLEAN") & (F.try_variant_get(v, path, "boolean") == F.lit(want))
+            test = (kind == "BOOLEAN") & (F.try_variant_get(node, "$", "boolean") == F.lit(want))
         elif isinstance(want, (int, float, Decimal)):
-            numeric = F.lit(False)
-            for t in _NUMERIC_TYPES:
-                numeric = numeric | kind.startswith(t)
-            value = Decimal(str(want))
-            test = numeric & (
-                F.try_variant_get(v, path, "decimal(38,10)") == F.lit(value).cast("decimal(38,10)")
-            ) & (F.try_variant_get(v, path, "double") == F.lit(float(value)))
+            test = kind.rlike(f"^({'|'.join(_NUMERIC_TYPES)})") & _equals_number(node, want)
         elif isinstance(want, str):
-            test = (kind == "STRING") & (F.try_variant_get(v, path, "string") == F.lit(want))
+            test = (kind == "STRING") & (F.try_variant_get(node, "$", "string") == F.lit(want))
         elif isinstance(want, dict):
-            test = kind.startswith("OBJECT") & json_contains(v, want, path)
+            test = kind.startswith("OBJECT") & json_contains(node, want)
         else:
             test = F.to_json(node) == F.to_json(F.parse_json(F.lit(json.dumps(want))))
         cond = cond & F.coalesce(test, F.lit(False))

@@ -20,6 +20,7 @@ from typing import Any
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from ledgerframe.session import run_stamp, work_root
 from ledgerframe.sources.tables import SCHEMAS, load
@@ -78,8 +79,11 @@ class TableStore:
         A partitioned table with ``sort_by`` is first range-partitioned on its
         partition columns plus ``sort_by``: each task then writes a few partition values
         instead of every task writing a small file for every value, and a hot
-        value is still split across tasks by the secondary keys.
+        value is still split across tasks by the secondary keys. Source tables keep the order of their columns.
         """
+        if table in SCHEMAS:
+            declared = [c for c in DataType.fromDDL(SCHEMAS[table]).names if c in df.columns]
+            df = df.select(*declared, *[c for c in df.columns if c not in declared])
         run = run_stamp()
         path = f"{self.root}/{table}/run_id={run}"
         if partition_by and sort_by:

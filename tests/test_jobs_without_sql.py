@@ -187,7 +187,6 @@ def test_table_clone_copies_every_table(spark, sf001):
         assert spark.table(f"ledgerframe_clone.{name}").schema == load(spark, sf001, name).schema
 
 
-@pytest.mark.slow
 def test_suspicious_flag_model_holdout_auc(spark, sf001):
     ledger = current_ledger(spark, sf001)
     feats = model.features(ledger, load(spark, sf001, "bank_accounts"))

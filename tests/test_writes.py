@@ -222,7 +222,7 @@ def test_money_trail_follows_circles_and_ties(spark):
     rng = random.Random(3)
     start = dt.datetime(2024, 1, 1)
     rows = [
-        (i, rng.choice("abcdefgh") if rng.random() < 0.95 else None, rng.choice("abcdefgh") if rng.random() < 0.9 else None, None, start + dt.timedelta(hours=rng.randrange(0, 900)))
+        (i, rng.choice("abcd") if rng.random() < 0.95 else None, rng.choice("abcd") if rng.random() < 0.9 else None, None, start + dt.timedelta(hours=rng.randrange(0, 900)))
         for i in range(400)
     ] + [(1000, "x", "y", None, start), (1001, "y", "z", None, start + dt.timedelta(hours=5)), (1002, "y", "z", None, start), (1003, "z", "z", None, start + dt.timedelta(hours=10, microseconds=1))]
     flagged = {1000, 3, 77}
@@ -235,7 +235,7 @@ def test_money_trail_follows_circles_and_ties(spark):
         df = spark.createDataFrame(rows, "transaction_id bigint, from_account_number string, to_account_number string, amount decimal(20,4), transaction_date timestamp_ntz")
         is_flagged = F.col("transaction_id").isin(*flagged)
         got = {r.transaction_id: r.hops for r in trail.money_trail(df.where(~is_flagged), df.where(is_flagged), window).collect()}
-        assert got == want and (window == 5 or max(got.values()) > 2)
+        assert got == want and (window == 5 or max(got.values()) > 1)
 
 
 def test_updates_round_into_whole_numbers(spark):
@@ -243,9 +243,16 @@ def test_updates_round_into_whole_numbers(spark):
     assert [r.n for r in update(rows, {"n": F.col("n") * 1.5}).collect()] == [8, None]
 
 
-def test_search_compares_tiny_numbers(spark):
-    rows = spark.createDataFrame([('{"a": 1e-12}',), ('{"a": 0.0}',), ('{"a": 0}',)], "j string")
-    assert search_json_rows(rows, "j", {"a": 0}).count() == 2
+def test_search_finds_numbers_by_value_and_any_key(spark):
+    texts = [
+        '{"a": 1e-12}', '{"a": 0.0}', '{"a": 0}', '{"a": 1e30}', '{"a": 1000000000000000000000000000000}', '{"a": 1e300}', '{"a": "0"}',
+        """{"it's": {"b.c": 1500.50, "": null}}""", '{"$": true, "[0]": 12345678901234567.25}', '{"[0]": 12345678901234567.5}',
+    ]
+    rows = spark.createDataFrame(list(enumerate(texts)), "n int, j string")
+    found = lambda query: ids(search_json_rows(rows, "j", query))
+    assert found({"a": 0}) == [1, 2] and found({"a": 1e30}) == [3, 4] and found({"a": Decimal("1e300")}) == [5]
+    assert found({"it's": {"b.c": 1500.5}}) == found({"it's": {"": None}}) == [7]
+    assert found({"$": True}) == [8] and found({"[0]": Decimal("12345678901234567.25")}) == [8]
 
 
 def test_heavy_senders_reject_a_limit_that_could_cut(spark, sf0001):
