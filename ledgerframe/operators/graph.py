@@ -3,9 +3,8 @@
 Both loop on the driver over *rounds*, never over data: each round is one
 distributed join, its result is checkpointed to the shared folder so that
 plans stay short and a lost executor only repeats the current round, and the
-loop stops when a round adds nothing. Pointer jumping needs about log2 of
-the longest chain in rounds; the closure needs as many rounds as the longest
-membership path.
+loop stops when a round adds nothing. Both need about log2 of the longest
+chain or path in rounds.
 """
 
 from __future__ import annotations
@@ -67,11 +66,12 @@ def transitive_closure(
 ) -> DataFrame:
     """All ``(src, dst)`` pairs joined by a path of edges, with the shortest path length.
 
-    Semi-naive evaluation: each round extends only the pairs found in the
-    previous round and keeps those not already known. Each round's new pairs
-    are checkpointed, so the closure is a union of stored pieces and no plan
-    grows with the number of rounds. Self pairs are never
-    returned; with ``reject_cycles`` a path from a node back to itself raises
+    Path doubling: once all pairs up to length ``n`` are known, those at
+    exactly ``n`` are joined with all known ones, which gives every pair up to
+    ``2n``. The number of rounds grows with the logarithm of the longest
+    shortest path. Each round's new pairs are checkpointed, so the closure is
+    a union of stored pieces. Self pairs are never returned; with
+    ``reject_cycles`` a path from a node back to itself raises
     :class:`CycleError`.
     """
     direct = cut_lineage(
@@ -79,26 +79,24 @@ def transitive_closure(
         .where(F.col("a").isNotNull() & F.col("b").isNotNull())
         .distinct()
     )
-    step = direct.select(F.col("a").alias("s_a"), F.col("b").alias("s_b"))
     if reject_cycles and not direct.where(F.col("a") == F.col("b")).isEmpty():
         raise CycleError("a member belongs to itself")
     closure = direct.where(F.col("a") != F.col("b")).withColumn("depth", F.lit(1))
-    frontier = closure
-    depth = 1
+    frontier, length = closure, 1
     while True:
-        grown = frontier.join(step, F.col("b") == F.col("s_a")).select(
-            F.col("a"), F.col("s_b").alias("b")
-        ).distinct()
-        if reject_cycles and not grown.where(F.col("a") == F.col("b")).isEmpty():
-            raise CycleError("membership cycle through roles")
-        fresh = cut_lineage(
-            grown.where(F.col("a") != F.col("b"))
+        onward = closure.select(F.col("a").alias("mid"), F.col("b").alias("end"), F.col("depth").alias("more"))
+        grown = cut_lineage(
+            frontier.where(F.col("depth") == length)
+            .join(onward, F.col("b") == F.col("mid"))
+            .groupBy("a", F.col("end").alias("b"))
+            .agg((F.min("more") + length).alias("depth"))
             .join(closure.select("a", "b"), ["a", "b"], "left_anti")
-            .withColumn("depth", F.lit(depth + 1))
         )
-        if fresh.isEmpty():
+        if reject_cycles and not grown.where(F.col("a") == F.col("b")).isEmpty():
+            raise CycleError("membership cycle through roles")
+        frontier = grown.where(F.col("a") != F.col("b"))
+        if frontier.isEmpty():
             break
-        closure = closure.unionByName(fresh)
-        frontier = fresh
-        depth += 1
+        closure = closure.unionByName(frontier)
+        length *= 2
     return closure.select(F.col("a").alias(src), F.col("b").alias(dst), F.col("depth").cast("int"))

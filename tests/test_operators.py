@@ -18,10 +18,11 @@ from ledgerframe.operators.graph import CycleError, chain_tops, transitive_closu
 from ledgerframe.operators.ids import assign_ids
 from ledgerframe.operators.rangejoin import join_earlier
 from ledgerframe.operators.ranking import rank_by_value
+from ledgerframe.operators.running import Running, running_before
 from ledgerframe.operators.settle import run_ordered
 from ledgerframe.operators.windows import trailing_count
 from ledgerframe.plans.layout import json_contains, search_json_rows, search_text
-from ledgerframe.plans.transfers import _limit_fold_init, _limit_fold_step, DECISION_SCHEMA
+from ledgerframe.plans.transfers import DECISION_SCHEMA, _judge_by_bounds, _limit_fold_init, _limit_fold_step, decide_transfers
 
 T0 = dt.datetime(2024, 3, 1, 0, 0, 0)
 
@@ -98,6 +99,40 @@ def test_transitive_closure_shortest_depth_and_cycle_rejection(spark):
         transitive_closure(cyclic, reject_cycles=True)
 
 
+def test_transitive_closure_of_long_chains_and_rings(spark):
+    links = [(f"c{i}", f"c{i + 1}") for i in range(11)] + [("c2", "c7")] + [(f"o{i}", f"o{(i + 1) % 5}") for i in range(5)]
+    steps, expected = {}, {}
+    for a, b in links:
+        steps.setdefault(a, set()).add(b)
+    for start in steps:
+        seen, layer, depth = {start}, {start}, 0
+        while layer:
+            depth += 1
+            layer = {b for a in layer for b in steps.get(a, ())} - seen
+            seen |= layer
+            expected |= {(start, b): depth for b in layer}
+    got = {(r.member, r.role): r.depth for r in transitive_closure(spark.createDataFrame(links, "member string, role string")).collect()}
+    assert got == expected
+    for size in (2, 3, 4, 5, 6, 9):
+        ring = [(f"o{i}", f"o{(i + 1) % size}") for i in range(size)]
+        with pytest.raises(CycleError):
+            transitive_closure(spark.createDataFrame(ring, "member string, role string"), reject_cycles=True)
+
+
+@pytest.mark.parametrize("descending", [False, True])
+def test_running_before_equals_a_plain_walk(spark, descending):
+    rng = random.Random(8)
+    rows = [(i, rng.choice(["hot", "hot", "x", "y", None]), rng.choice([None, 1, 2, 7, -3])) for i in range(300)]
+    df = spark.createDataFrame([(i, k, i // 50, v) for i, k, v in rows], "seq int, k string, part int, v int")
+    carried = {"total": Running("sum", F.col("v")), "in_part": Running("sum", F.col("v"), ("part",)), "low": Running("min", F.col("v"))}
+    got = {r.seq: (r.total, r.in_part, r.low) for r in running_before(df, "k", ["seq"], F.floor(F.col("seq") / 10), carried, descending).collect()}
+    for i, k, _ in rows:
+        earlier = [(j, v) for j, other, v in rows if other == k and v is not None and (j > i if descending else j < i)]
+        values = [v for _, v in earlier]
+        expected = (sum(values), sum(v for j, v in earlier if j // 50 == i // 50), min(values, default=None))
+        assert got[i] == (expected if k is not None else (None, None, None))
+
+
 def test_rank_by_value_equals_sql_rank_with_nulls_first(spark):
     rng = random.Random(5)
     rows = [(i, rng.choice(["x", "y", None]), rng.choice([None, 1, 2, 2, 3, 5])) for i in range(200)]
@@ -126,6 +161,41 @@ def test_ordered_settlement_accepts_80_rejects_50_accepts_20(spark):
     assert got == {1: "ok", 2: "insufficient_funds", 3: "ok"}
 
 
+def test_transfer_decisions_equal_a_walk_over_each_sender(spark):
+    rng = random.Random(21)
+    limits = {"hot": (Decimal(400), Decimal(3000)), "free": (None, Decimal(10**6)), "poor": (Decimal(900), Decimal(150)), "none": (None, None)}
+    rows, start = [], dt.datetime(2024, 5, 1, 20)
+    for i in range(600):
+        sender = rng.choice(["hot", "hot", "free", "poor", "none"])
+        amount = Decimal(rng.randint(1, 60))
+        at = start + dt.timedelta(minutes=rng.randint(0, 3000))
+        kzt = None if rng.random() < 0.1 else amount * 2
+        rows.append((i, sender, "R", amount, kzt, at, at.date(), Decimal(20), *limits[sender], None))
+    rows.append((600, "hot", "R", Decimal(1), Decimal(2), start, start.date(), Decimal(20), *limits["hot"], "receiver_inactive"))
+    df = spark.createDataFrame(
+        rows,
+        "request_id bigint, from_account_number string, to_account_number string, amount decimal(20,4), "
+        "amount_kzt decimal(38,12), requested_at timestamp_ntz, request_day date, daily_total decimal(30,4), "
+        "daily_limit_kzt decimal(20,4), sender_balance decimal(20,4), static_reason string",
+    )
+    expected, spent, today = {600: "receiver_inactive"}, {}, {}
+    for i, sender, _, amount, kzt, _, day, total, limit, balance, _ in sorted(rows[:600], key=lambda r: (r[5], r[0])):
+        used = today.get((sender, day), 0)
+        if limit is not None and total + used + amount > limit:
+            expected[i] = "limit_exceeded"
+        elif kzt is None:
+            expected[i] = "no_rate"
+        elif balance is None or balance - spent.get(sender, 0) < kzt:
+            expected[i] = "insufficient_funds"
+        else:
+            expected[i] = "ok"
+            today[sender, day], spent[sender] = used + amount, spent.get(sender, 0) + kzt
+    assert {r.request_id: r.reason for r in decide_transfers(df).collect()} == expected
+    assert set(expected.values()) == {"ok", "no_rate", "limit_exceeded", "insufficient_funds", "receiver_inactive"}
+    free = _judge_by_bounds(df.where("from_account_number = 'free'").drop("static_reason"))
+    assert free.where("reason IS NULL").isEmpty()
+
+
 def test_rate_lookup_interval_edges_and_later_start_wins(spark):
     rates = spark.createDataFrame(
         [("USD", "KZT", Decimal("450"), dt.date(2024, 1, 1), dt.date(2024, 1, 8)),
