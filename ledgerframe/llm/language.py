@@ -9,7 +9,7 @@ length`` estimates the cross entropy between the two. The lowest estimate wins.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -206,11 +206,22 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def drop_undetermined(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text has letters and so a language, with unchanged columns.
+def keep_languages(docs: DataFrame, wanted: Collection[str] | None = None) -> DataFrame:
+    """The rows of ``docs`` whose text is in one of the ``wanted`` languages, or by default in any.
 
-    Without labelled texts to learn from, all languages count as one.
+    Texts that are NULL or have no letters are in none. A NULL ``lang`` is filled with the language found; all else stays as
+    it is. Repeated rows are judged alike, and an empty table stays empty. Without labelled texts to learn from, languages
+    cannot be told apart: texts with letters stay, nothing is filled in, and asking for ``wanted`` ones raises ValueError.
     """
-    samples = sample_texts(docs) or {"any": b"\0"}
+    samples = sample_texts(docs)
+    if wanted is not None and (unknown := set(wanted) - set(samples)):
+        raise ValueError(f"no labelled texts in {sorted(unknown)}")
     found, score = free_name(docs, "lang_pred"), free_name(docs, "score")
-    return identify(docs, samples, found, score).where(F.col(found) != UNDETERMINED).drop(found, score)
+    judged = identify(docs, samples or {"any": b"\0"}, found, score)
+    kept = judged.where(F.col(found) != UNDETERMINED if wanted is None else F.col(found).isin(*wanted))
+    if samples:
+        kept = kept.withColumn("lang", F.coalesce("lang", found))
+    return kept.drop(found, score)
+
+
+drop_undetermined = keep_languages

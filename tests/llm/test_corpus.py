@@ -257,16 +257,27 @@ def test_rare_language_leaves_other_samples_whole(spark, sf001):
     assert more.pop("fi") and more == samples and min(map(len, samples.values())) > 10_000
 
 
+def test_keeping_one_language_and_filling_labels(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    blanked = docs.withColumn("lang", F.expr("CASE WHEN doc_id % 3 > 0 THEN lang END"))
+    german = language.keep_languages(blanked, ["de"])
+    truth = docs.select("doc_id", F.col("lang").alias("true_lang"))
+    judged = german.join(truth, "doc_id").agg(F.count("*").alias("n"), F.count_if(F.expr("true_lang = 'de'")).alias("right"), F.count_if(F.expr("lang IS NULL")).alias("blank")).first()
+    assert judged.right > 0.97 * max(judged.n, docs.where("lang = 'de'").count()) and judged.blank == 0
+
+
 def test_language_of_odd_texts(spark, docs):
     samples = {"xx": language.encode("the cat sat on the mat " * 20).tobytes(), "yy": language.encode("le chat est sur la table " * 20).tobytes()}
     rows = spark.createDataFrame([(1, None, 5), (2, "12 %%", 5), (3, "THE CAT", 5), (4, "la table. " * 5000, 5), (4, "Привет", 5)], "doc_id int, text string, score int")
     assert [r.lang_pred for r in language.identify(rows, samples).orderBy("doc_id").collect()][:4] == ["und", "und", "xx", "yy"]
     assert language.identify(rows, {}).where("lang_pred <> 'und'").isEmpty()
-    kept = language.drop_undetermined(docs)
+    kept = language.keep_languages(docs)
     assert kept.columns == docs.columns and kept.count() == docs.where(r"text RLIKE '\\p{L}'").count()
     for label in ("NULL", "'und'"):
         unlabelled = docs.withColumn("lang", F.expr(f"CAST({label} AS string)"))
-        assert language.drop_undetermined(unlabelled).count() == kept.count() > 0
+        assert language.keep_languages(unlabelled).count() == kept.count() > 0
+    with pytest.raises(ValueError):
+        language.keep_languages(docs, ["unheard-of"])
 
 
 def test_vectors_equal_brute_force(spark):
@@ -332,7 +343,7 @@ def test_empty_tables(spark, docs):
     assert mixing.mix_sources(none).isEmpty()
     assert packing.pack_batches(none).isEmpty()
     assert sharding.shard_documents(none).isEmpty()
-    assert language.drop_undetermined(none).isEmpty()
+    assert language.keep_languages(none).isEmpty()
     assert masked_lm.score(none, masked_lm.train(none)).isEmpty()
     assert embedding_dedup.near_duplicate_vectors(spark.createDataFrame([], "vec_id bigint, embedding array<float>")).isEmpty()
 
