@@ -13,8 +13,8 @@ from ledgerframe.llm.common import documents, new_path, written
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are in no language."""
-    return language.drop_undetermined(docs)
+    """Drop documents that are in no language, and label those that have no label yet."""
+    return language.keep_languages(docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,7 +47,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents table."""
+    """Apply all stages to the documents table; returns the rows of the last stage.
+
+    Texts that are NULL, empty or without letters go in the first stage. Of repeated rows one stays, and the source mix may
+    repeat it again. Texts of any length are used whole. An empty table gives an empty result with the same columns.
+    """
     docs = documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir), "stage-" + name.replace(" ", "-"))
