@@ -222,6 +222,3 @@ def keep_languages(docs: DataFrame, wanted: Collection[str] | None = None) -> Da
     if samples:
         kept = kept.withColumn("lang", F.coalesce("lang", found))
     return kept.drop(found, score)
-
-
-drop_undetermined = keep_languages
