@@ -165,6 +165,30 @@ def test_payroll_stream_books_what_the_batch_job_books(spark, sf0001):
     assert ids(stream_tables(sink).read("ledger_txns")) == ids(want, "transaction_id")
 
 
+@pytest.fixture
+def far_batches(spark, tmp_path) -> str:
+    """Five batches of three payments, one of them bad. Their ids are near the largest number or agree in their lower 40 bits."""
+    return tables(
+        spark, tmp_path / "data",
+        bank_accounts=[{"account_id": 1, "account_number": "A", "balance": Decimal(100)}],
+        payroll_batches=[
+            {"batch_id": b, "company_account_number": "A", "payments": '[{"amount": 1}, {"amount": "x"}, {"amount": 2}]', "submitted_at": dt.datetime(2024, 5, 1)}
+            for b in (7, 7 + (1 << 40), 15 << 35, (1 << 63) - 1, -5)
+        ],
+    )
+
+
+def check_booked(store, log) -> None:
+    booked = ids(store.read("ledger_txns"), "transaction_id")
+    assert len(booked) == len(set(booked)) == 10 and store.read(log).count() == 15
+
+
+def test_monthly_cycle_books_batches_with_any_id(spark, far_batches):
+    store = TableStore(spark, far_batches)
+    cycle.bank_cycle_run(spark, store)
+    check_booked(store, "payroll_payment_log")
+
+
 def test_monthly_cycle(spark, books, sf0001):
     """Each month against plain arithmetic on the balances that the month before has left."""
     got = {(r.kind, r.item_id): r for r in cycle.bank_cycle_run(spark, books).collect()}
