@@ -189,6 +189,12 @@ def test_monthly_cycle_books_batches_with_any_id(spark, far_batches):
     check_booked(store, "payroll_payment_log")
 
 
+def test_payments_of_batches_with_any_id_get_their_own_numbers(spark, far_batches):
+    rows = payroll.batch_process(spark, far_batches).collect()
+    assert len(rows) == 15 and len({r.transaction_id for r in rows if r.status == "SUCCESS"}) == 10
+    assert len(set(ids(payroll.payment_log(spark, far_batches), "log_id"))) == 15
+
+
 def test_monthly_cycle(spark, books, sf0001):
     """Each month against plain arithmetic on the balances that the month before has left."""
     got = {(r.kind, r.item_id): r for r in cycle.bank_cycle_run(spark, books).collect()}
