@@ -195,6 +195,12 @@ def test_payments_of_batches_with_any_id_get_their_own_numbers(spark, far_batche
     assert len(set(ids(payroll.payment_log(spark, far_batches), "log_id"))) == 15
 
 
+def test_single_payments_of_batches_with_any_id_are_booked(spark, far_batches):
+    store = TableStore(spark, far_batches)
+    payroll.payroll_individual_run(spark, store)
+    check_booked(store, "payroll_individual_log")
+
+
 def test_monthly_cycle(spark, books, sf0001):
     """Each month against plain arithmetic on the balances that the month before has left."""
     got = {(r.kind, r.item_id): r for r in cycle.bank_cycle_run(spark, books).collect()}
