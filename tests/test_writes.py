@@ -201,6 +201,12 @@ def test_single_payments_of_batches_with_any_id_are_booked(spark, far_batches):
     check_booked(store, "payroll_individual_log")
 
 
+def test_payroll_books_batches_with_any_id(spark, far_batches):
+    store = TableStore(spark, far_batches)
+    payroll.payroll_run(spark, store)
+    check_booked(store, "payroll_payment_log")
+
+
 def test_monthly_cycle(spark, books, sf0001):
     """Each month against plain arithmetic on the balances that the month before has left."""
     got = {(r.kind, r.item_id): r for r in cycle.bank_cycle_run(spark, books).collect()}
