@@ -207,6 +207,12 @@ def test_payroll_books_batches_with_any_id(spark, far_batches):
     check_booked(store, "payroll_payment_log")
 
 
+def test_payroll_stream_books_batches_with_any_id(spark, far_batches):
+    sink = EpochSink(spark, job="payroll-ids-test")
+    payroll_stream_run(spark, far_batches, sink)
+    check_booked(stream_tables(sink), "payroll_payment_log")
+
+
 def test_monthly_cycle(spark, books, sf0001):
     """Each month against plain arithmetic on the balances that the month before has left."""
     got = {(r.kind, r.item_id): r for r in cycle.bank_cycle_run(spark, books).collect()}
