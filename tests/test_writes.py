@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerframe.operators.changes import update
-from ledgerframe.plans import changelog, changes, checks, cycle, ledger_reports, payroll, referential, trail, transfers, workforce
+from ledgerframe.plans import banking, changelog, changes, checks, cycle, ledger_reports, payroll, referential, trail, transfers, workforce
 from ledgerframe.plans.layout import search_json_rows
 from ledgerframe.sources.store import TableStore
 from ledgerframe.sources.tables import SCHEMAS, load
@@ -368,3 +368,25 @@ def test_balance_versions_do_not_depend_on_the_stretch(spark, sf0001):
     accounts, log = load(spark, sf0001, "bank_accounts"), changelog.statements(load(spark, sf0001, "change_log"))
     whole, split = (sorted(map(tuple, changelog.balance_versions(accounts, log, n).collect()), key=lambda r: r[:2]) for n in (10**9, 50))
     assert whole == split and any(version > 2 for _, version, *_ in whole)
+
+
+def test_daily_balances_expand_days_after_all_shuffles(spark, tmp_path):
+    """A pays B on the 2nd and gets money on the 4th; C has no flow. The days run from the 1st to the 5th."""
+    flows = [("X", "Y", 1, 1), ("A", "B", 10, 2), ("B", "A", 4, 4), ("X", "Y", 1, 5)]
+    folder = tables(
+        spark, tmp_path / "data",
+        bank_accounts=[{"account_id": i, "account_number": n, "balance": b and Decimal(b)} for i, n, b in [(1, "A", 100), (2, "B", None), (3, "C", 7)]],
+        ledger_txns=[
+            {"transaction_id": i, "from_account_number": a, "to_account_number": b, "amount": Decimal(n), "currency": "KZT", "transaction_status": "completed",
+             "transaction_date": dt.datetime(2024, 5, d), "created_at": dt.datetime(2024, 5, d)}
+            for i, (a, b, n, d) in enumerate(flows)
+        ],
+    )
+    series = banking.daily_balance_series(spark, folder)
+    got = {(r.account_number, r.day.day): (r.opening_balance, r.net_flow, r.closing_balance) for r in series.collect()}
+    assert len(got) == series.count() == 15
+    assert [got["A", d] for d in range(1, 6)] == [(100, 0, 100), (100, -10, 90), (90, 0, 90), (90, 4, 94), (94, 0, 94)]
+    assert [got["B", d] for d in range(1, 6)] == [(None, 0, None), (None, 10, None), (None, 0, None), (None, -4, None), (None, 0, None)]
+    assert {got["C", d] for d in range(1, 6)} == {(7, 0, 7)}
+    plan = series._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[: plan.index("Generate explode")]
