@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +15,14 @@ from ledgerframe.sources.store import TableStore
 COLUMNS = ["transaction_id", "from_account_number", "to_account_number", "amount", "transaction_date"]
 
 
+def kept_by(df: DataFrame, keys: list[str]) -> DataFrame:
+    """``df`` persisted in the partitions and order that joins on ``keys`` need, so that these do not shuffle it again."""
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    kept = df.repartition(n, *keys).sortWithinPartitions(*keys).persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()  # Spark knows the partitions of stored rows only once they are there.
+    return kept
+
+
 def money_trail(ledger: DataFrame, flagged: DataFrame, window_hours: int = 72) -> DataFrame:
     """The ``flagged`` transactions and all that pass their money on, with the least number of ``hops``.
 
@@ -28,7 +37,8 @@ def money_trail(ledger: DataFrame, flagged: DataFrame, window_hours: int = 72) -
     hours = F.datediff(F.to_date(at), F.lit("1970-01-01").cast("date")).cast("bigint") * 24 + F.hour(at)
     stretch = F.floor(hours / window_hours).cast("bigint")
     keep = [*COLUMNS, "_stretch"]
-    rows = cut_lineage(ledger.where("from_account_number IS NOT NULL").withColumn("_stretch", stretch).select(*keep))
+    sent = ledger.where("from_account_number IS NOT NULL").withColumn("_stretch", stretch).select(*keep)
+    rows = kept_by(sent, ["from_account_number", "_stretch"])
     found = cut_lineage(flagged.withColumn("_stretch", stretch).select(*keep))
     trail, hops = [found.withColumn("hops", F.lit(0))], 0
     reached = None
@@ -58,6 +68,7 @@ def money_trail(ledger: DataFrame, flagged: DataFrame, window_hours: int = 72) -
         trail.append(found.withColumn("hops", F.lit(hops)))
         now = news.select("_account", "_at", F.least("first", "old_first").alias("old_first"), F.greatest("last", "old_last").alias("old_last"))
         reached = now if reached is None else cut_lineage(reached.join(now, ["_account", "_at"], "left_anti").unionByName(now))
+    rows.unpersist()
     return reduce(DataFrame.unionByName, trail).select(*COLUMNS, "hops")
 
 

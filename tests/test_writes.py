@@ -265,6 +265,16 @@ def test_deletes_spread_over_three_levels_and_stop_at_restricting_keys(spark, tm
     assert run({}) == []
 
 
+def test_joins_of_the_trail_do_not_shuffle_the_ledger_again(spark):
+    rows = trail.kept_by(spark.range(100).selectExpr("CAST(id % 7 AS string) AS account", "id % 3 AS stretch"), ["account", "stretch"])
+    paid = spark.range(20).selectExpr("CAST(id AS string) AS payer", "id % 3 AS at").hint("merge")
+    joined = rows.join(paid, (F.col("account") == F.col("payer")) & (F.col("stretch") == F.col("at")))
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    rows.unpersist()
+    assert "SortMergeJoin" in plan
+    assert plan.count("ENSURE_REQUIREMENTS") == 1  # that of the payments
+
+
 def test_money_trail_follows_circles_and_ties(spark):
     """Against a search that looks at every pair, on made-up payments among few accounts."""
     rng = random.Random(3)
