@@ -198,3 +198,22 @@ def test_suspicious_flag_model_holdout_auc(spark, sf001):
     scores = model.suspicious_flag_model(spark, sf001)
     stats = scores.agg(F.count("*").alias("n"), F.min("score").alias("lo"), F.max("score").alias("hi")).first()
     assert stats.n == ledger.count() and 0.0 <= stats.lo <= stats.hi <= 1.0
+
+
+def test_model_features_spread_a_busy_sender_and_a_long_ledger(spark):
+    """Made-up ledger in which one account sends half of all rows."""
+    n = 40_000
+    ledger = spark.range(n).selectExpr(
+        "id AS transaction_id", "IF(id % 2 = 0, 'busy', concat('a', id % 500)) AS from_account_number", "IF(id % 4 = 1, NULL, concat('a', id % 300)) AS to_account_number",
+        "CAST(id AS decimal(20,4)) AS amount", "'KZT' AS currency", "timestamp_ntz'2024-01-01' + make_dt_interval(0, 0, id) AS transaction_date",
+        "timestamp_ntz'2025-01-01' AS created_at", "'transfer' AS transaction_type", "'completed' AS transaction_status", "uuid() AS description", "id % 3 = 0 AS suspicious_activity_flag",
+    )
+    accounts = spark.sql("SELECT 'busy' AS account_number, true AS is_active, 5BD AS balance, 1BD AS daily_limit_kzt")
+    expected = sorted(map(repr, model.features(ledger, accounts).collect()))
+    feats = model.in_even_parts(model.features(ledger, accounts, heavy_rows=1000), n, most=1000).persist()
+    rows = [r["count"] for r in feats.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(rows) == n and max(rows) < 1500
+    assert sorted(map(repr, feats.collect())) == expected
+    busy = feats.where("transaction_id % 2 = 0").select("sender_rows", "sender_active", "sender_balance").distinct().collect()
+    assert list(map(tuple, busy)) == [(n / 2, 1.0, 5.0)]
+    feats.unpersist()
