@@ -360,9 +360,17 @@ FROM c
 
 
 def table_clone(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Copy every bank table into a new store, at ``root`` if given, and report the copies' row counts."""
+    """Copy every bank table into a new store, at ``root`` if given, and report the copies' row counts.
+
+    The catalog's namespace ``ledgerframe_clone`` has a view of each copy; a rerun points them to its own copies.
+    """
     store = TableStore(spark, root=root)
-    copies = store.write_all({name: (load(spark, data_dir, name), ()) for name in SCHEMAS})
+    staged = {name: store.stage(name, load(spark, data_dir, name)) for name in SCHEMAS}
+    store.commit(staged)
+    spark.sql("CREATE DATABASE IF NOT EXISTS ledgerframe_clone")
+    for name, copy in staged.items():
+        spark.sql(f"CREATE OR REPLACE VIEW ledgerframe_clone.{name} AS SELECT * FROM parquet.`{copy['path']}`")
+    copies = {name: store.read(name) for name in SCHEMAS}
     counts = [
         df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
         for name, df in copies.items()
